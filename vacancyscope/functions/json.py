@@ -31,6 +31,19 @@ def is_json_object(body: Column) -> Column:
     return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
 
 
+def parsed_object(body: Column, wire: Column) -> Column:
+    """True when ``body`` parsed (as ``wire``) is a complete JSON object.
+
+    ``from_json`` keeps the fields it read before a syntax error, so a
+    truncated body can still show an id.  A body that parsed cleanly is an
+    object; only bodies flagged as corrupt (rare) are checked again, which
+    also tells a type mismatch inside a valid object from broken JSON.
+    """
+    return (F.when(wire.isNull(), F.lit(False))
+            .when(wire[CORRUPT_COLUMN].isNull(), F.lit(True))
+            .otherwise(is_json_object(body)))
+
+
 def parse_vacancy_wire(body: Column) -> Column:
     """The raw wire struct of a detail body (fields still text where quoted)."""
     return F.from_json(body, VACANCY_WIRE, _PARSE_OPTIONS)

@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancyscope.functions.json import is_json_object, parse_vacancy_wire, vacancy_from_wire
+from vacancyscope.functions.json import (
+    is_json_object, parse_vacancy_wire, parsed_object, vacancy_from_wire)
 from vacancyscope.schemas import VACANCY_FIELDS
 
 META = ["fetch_seq", "load_id", "request_id"]
@@ -29,9 +30,12 @@ def decode_detail_rows(details: DataFrame, keep: Sequence[str] = META) -> DataFr
     """Typed vacancy columns for every detail row (no filtering).
 
     Keeps the ``keep`` columns and the body, followed by the vacancy fields.
+    ``id`` is null unless the body is a complete JSON object with an integer id.
     """
-    wire = parse_vacancy_wire(F.col("body"))
-    return details.select(*keep, "body", F.struct(*vacancy_from_wire(wire)).alias("_v")).select(
+    parsed = details.select(*keep, "body", parse_vacancy_wire(F.col("body")).alias("_w"))
+    wire = F.col("_w")
+    fields = F.when(parsed_object(F.col("body"), wire), F.struct(*vacancy_from_wire(wire)))
+    return parsed.select(*keep, "body", fields.alias("_v")).select(
         *keep, "body", *[F.col("_v")[f].alias(f) for f in VACANCY_FIELDS])
 
 

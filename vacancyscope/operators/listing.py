@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancyscope.functions.dates import window_days
-from vacancyscope.functions.json import is_json_object, page_item_ids, parse_page_wire, to_int
+from vacancyscope.functions.json import page_item_ids, parse_page_wire, parsed_object, to_int
 from vacancyscope.functions.urls import detail_url, search_url
 
 PAGE_KEY = ["load_id", "day", "page"]
@@ -44,10 +44,11 @@ def decode_pages(search_pages: DataFrame) -> DataFrame:
     ``item_ids`` (``array<bigint>``, null elements for non-integer ids, null
     when ``items`` is absent), and ``usable`` (decoded with non-empty items).
     """
-    wire = parse_page_wire(F.col("body"))
-    decoded = is_json_object(F.col("body"))
+    parsed = search_pages.withColumn("_w", parse_page_wire(F.col("body")))
+    wire = F.col("_w")
+    decoded = parsed_object(F.col("body"), wire)
     items = F.when(decoded, page_item_ids(wire))
-    return search_pages.select(
+    return parsed.select(
         *[c for c in search_pages.columns if c not in ("body", "pages", "found")],
         decoded.alias("decoded"),
         F.when(decoded, to_int(wire["pages"])).alias("pages"),
