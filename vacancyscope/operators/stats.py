@@ -99,12 +99,15 @@ def skill_tally(vacancies: DataFrame, group_cols: Sequence[str] = (),
     """Mentions per skill and the list count, from one scan and one aggregation.
 
     Rows with ``base = true`` hold the number of vacancies with a skill list;
-    the others hold ``(name, count)`` mention counts.
+    the others hold ``(name, count)`` mention counts.  ``base`` is also
+    returned as an aggregate output, so filters on it stay above the
+    aggregation and both branches of a consumer share one shuffle.
     """
     entries = vacancies.select(*group_cols, F.explode(_skill_entries(strict)).alias("e"))
     return (entries.where(F.col("e")["base"] | F.col("e")["name"].isNotNull())
-            .groupBy(*group_cols, F.col("e")["base"].alias("base"), F.col("e")["name"].alias("name"))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .groupBy(*group_cols, F.col("e")["base"].alias("_base_key"), F.col("e")["name"].alias("name"))
+            .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("e")["base"]).alias("base"))
+            .drop("_base_key"))
 
 
 def percent(n: Column, d: Column) -> Column:
@@ -149,10 +152,12 @@ def all_stats(vacancies: DataFrame) -> DataFrame:
                                                               s["name"].alias("name")))))
     entries = F.concat(F.coalesce(skills, F.array().cast("array<struct<stat:string,name:string>>")),
                        label("schedule"), label("experience"))
+    # ``stat`` comes back as an aggregate output so the branch filters below
+    # are not pushed under the aggregation: all branches reuse one shuffle.
     tally = (vacancies.select(F.explode(entries).alias("e"))
              .where((F.col("e")["stat"] == "skill_base") | F.col("e")["name"].isNotNull())
-             .groupBy(F.col("e")["stat"].alias("stat"), F.col("e")["name"].alias("keyword"))
-             .agg(F.count(F.lit(1)).alias("n")))
+             .groupBy(F.col("e")["stat"].alias("_stat_key"), F.col("e")["name"].alias("keyword"))
+             .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("e")["stat"]).alias("stat")))
     base = tally.where(F.col("stat") == "skill_base").select(F.col("n").alias("_lists"))
     skills_out = (tally.where(F.col("stat") == "skill").crossJoin(F.broadcast(base))
                   .select("stat", "keyword", percent(F.col("n"), F.col("_lists")).alias("count")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vacancyscope.operators import details as det
 from vacancyscope.operators import listing
 from vacancyscope.operators import reports
+from vacancyscope.operators import sketches
 from vacancyscope.operators import snapshots
 from vacancyscope.operators import stats
 from vacancyscope.plans import pipelines
@@ -340,3 +341,21 @@ def keyword_month_schedule_report(spark: SparkSession, tables_dir: str,
 def keyword_month_experience_report(spark: SparkSession, tables_dir: str,
                                     load_id: int | None = None) -> DataFrame:
     return _keyword_month_report(spark, tables_dir, store.EXPERIENCE_STAT_NAME, load_id)
+
+
+# --- approximate statistics ------------------------------------------------------------
+
+def approx_distinct_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_skills(tables.read_vacancies(spark, tables_dir))
+
+
+def approx_distinct_listed_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_listed_per_day(listing.kept_pages(*_loads_pages(spark, tables_dir)))
+
+
+def approx_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_skill_demand(tables.read_vacancies(spark, tables_dir))
+
+
+def approx_skill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_skill_report(tables.read_vacancies(spark, tables_dir))
