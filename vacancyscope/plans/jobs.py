@@ -25,6 +25,9 @@ from vacancyscope.plans import pipelines
 from vacancyscope.schemas import VACANCY_FIELDS
 from vacancyscope.sources import store
 from vacancyscope.sources import tables
+from vacancyscope.streaming import ingest as stream_ingest
+from vacancyscope.streaming import sources as stream_sources
+from vacancyscope.streaming import stats as stream_stats
 from vacancyscope.workspace import new_run_dir
 
 # Base address of the job site's API in request URLs.
@@ -359,3 +362,77 @@ def approx_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_skill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_skill_report(tables.read_vacancies(spark, tables_dir))
+
+
+# --- continuous versions ----------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, job: str) -> str:
+    return new_run_dir(spark, job)
+
+
+def stream_skill_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the skill statistic stream over the landed vacancies; returns the stored statistic."""
+    run = _stream_run(spark, "stream_skill_stat")
+    vac = stream_sources.read_table_stream(spark, tables_dir, "vacancies")
+    stream_sources.run_until_caught_up(
+        stream_stats.start_skill_stat(spark, vac, run + "/stats", run + "/checkpoint"))
+    return store.read_stat(spark, run + "/stats", store.SKILL_STAT_NAME)
+
+
+def stream_schedule_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_schedule_stat")
+    vac = stream_sources.read_table_stream(spark, tables_dir, "vacancies")
+    stream_sources.run_until_caught_up(
+        stream_stats.start_label_stat(spark, vac, "schedule", run + "/stats", run + "/checkpoint"))
+    return store.read_stat(spark, run + "/stats", store.SCHEDULE_STAT_NAME)
+
+
+def stream_experience_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_experience_stat")
+    vac = stream_sources.read_table_stream(spark, tables_dir, "vacancies")
+    stream_sources.run_until_caught_up(
+        stream_stats.start_label_stat(spark, vac, "experience", run + "/stats", run + "/checkpoint"))
+    return store.read_stat(spark, run + "/stats", store.EXPERIENCE_STAT_NAME)
+
+
+def stream_search_page_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_search_page_rejects")
+    pages = stream_sources.read_table_stream(spark, tables_dir, "search_pages")
+    stream_sources.run_until_caught_up(
+        stream_ingest.start_search_page_rejects(pages, run + "/quarantine", run + "/checkpoint"))
+    return spark.read.parquet(run + "/quarantine")
+
+
+def stream_detail_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_detail_rejects")
+    details = stream_sources.read_table_stream(spark, tables_dir, "details")
+    stream_sources.run_until_caught_up(
+        stream_ingest.start_detail_rejects(details, run + "/quarantine", run + "/checkpoint"))
+    return spark.read.parquet(run + "/quarantine")
+
+
+def stream_listed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_listed_ids")
+    loads = tables.read_loads(spark, tables_dir)
+    pages = stream_sources.read_table_stream(spark, tables_dir, "search_pages")
+    stream_sources.run_until_caught_up(
+        stream_ingest.start_listed_ids(loads, pages, run + "/listed", run + "/checkpoint"))
+    return spark.read.schema(stream_ingest.LISTED_SCHEMA).parquet(run + "/listed")
+
+
+def stream_detail_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_detail_upsert")
+    details = stream_sources.read_table_stream(spark, tables_dir, "details")
+    stream_sources.run_until_caught_up(stream_ingest.start_detail_upsert(
+        details, run + "/latest", run + "/quarantine", run + "/checkpoint"))
+    return stream_ingest.read_latest(spark, run + "/latest")
+
+
+def stream_load_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_load_snapshots")
+    loads = tables.read_loads(spark, tables_dir)
+    pages = stream_sources.read_table_stream(spark, tables_dir, "search_pages")
+    details = stream_sources.read_table_stream(spark, tables_dir, "details")
+    stream_sources.run_until_caught_up(stream_ingest.start_load_snapshots(
+        loads, pages, details, run + "/landed", run + "/snapshots", run + "/checkpoint"))
+    return stream_ingest.read_snapshots(spark, run + "/snapshots")
