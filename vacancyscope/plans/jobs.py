@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancyscope.operators import details as det
+from vacancyscope.operators import impute
 from vacancyscope.operators import listing
 from vacancyscope.operators import reports
 from vacancyscope.operators import sketches
@@ -436,3 +437,10 @@ def stream_load_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream_sources.run_until_caught_up(stream_ingest.start_load_snapshots(
         loads, pages, details, run + "/landed", run + "/snapshots", run + "/checkpoint"))
     return stream_ingest.read_snapshots(spark, run + "/snapshots")
+
+
+# --- imputation -----------------------------------------------------------------------------
+
+def impute_experience_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted experience level for each vacancy without one."""
+    return impute.impute_experience_level(tables.read_vacancies(spark, tables_dir))
