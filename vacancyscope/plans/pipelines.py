@@ -140,3 +140,27 @@ def load_all_snapshots(spark: SparkSession, loads: DataFrame, search_pages: Data
     stored_schema = T.StructType([*VACANCY.fields, T.StructField("load_id", T.LongType())])
     stored = store.replace_table(spark, laid_out, path, stored_schema, partition_by=("load_id",))
     return stored.select("load_id", *VACANCY_FIELDS)
+
+
+def fetch_keyword_month(spark: SparkSession, loads: DataFrame, search_service, detail_service,
+                        work_dir: str, snapshot_path: str, base: str) -> DataFrame:
+    """Load each given keyword's last month from a job site and replace the snapshot.
+
+    ``loads`` holds ``load_id, keyword, as_of`` (and optionally
+    ``requested_at``).  Search pages are crawled day by day, the listed
+    vacancies' details are fetched once each, both are landed under
+    ``work_dir``, and the snapshot at ``snapshot_path`` is replaced only
+    after everything has been landed and the new snapshot written.
+    """
+    from vacancyscope.sources import fetch
+
+    work = work_dir.rstrip("/")
+    crawled = fetch.crawl_search_pages(spark, loads, search_service, f"{work}/search", base)
+    pages = crawled.select("load_id", "day", "page", F.current_timestamp().alias("fetched_at"), "body")
+    listed = listing.distinct_listed(listing.kept_pages(loads, pages))
+    fetched = fetch.fetch_details(spark, listed, detail_service, f"{work}/details", base)
+    details = fetched.select(F.monotonically_increasing_id().alias("fetch_seq"), "load_id", "request_id",
+                             F.current_timestamp().alias("fetched_at"), "body")
+    store.write_table(det.detail_rejects(details), f"{work}/quarantine")
+    snaps = snapshots.load_snapshots(loads, pages, details).select(*VACANCY_FIELDS)
+    return store.replace_table(spark, snaps, snapshot_path, VACANCY)
