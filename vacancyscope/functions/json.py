@@ -9,7 +9,7 @@ anything that is not an integer gives null instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancyscope.schemas import CORRUPT_COLUMN, PAGE_WIRE, VACANCY_WIRE
@@ -44,6 +44,19 @@ def parsed_object(body: Column, wire: Column) -> Column:
             .otherwise(is_json_object(body)))
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str = "_w") -> DataFrame:
+    """Add ``parsed`` (a ``from_json`` result) to ``df`` as column ``name``, evaluated once.
+
+    Filters on decoded fields would otherwise be pushed below the projection
+    with the parse copied into them, so each body would be parsed several
+    times (``from_json`` runs outside generated code).  Producing the struct
+    from a one-element ``explode`` makes it a materialised column that
+    filters cannot be pushed beneath; the row count is unchanged because the
+    single element is kept even when it is null.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def parse_vacancy_wire(body: Column) -> Column:
     """The raw wire struct of a detail body (fields still text where quoted)."""
     return F.from_json(body, VACANCY_WIRE, _PARSE_OPTIONS)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancyscope.functions.json import (
-    is_json_object, parse_vacancy_wire, parsed_object, vacancy_from_wire)
+    is_json_object, parse_vacancy_wire, parsed_object, vacancy_from_wire, with_parsed)
 from vacancyscope.schemas import VACANCY_FIELDS
 
 META = ["fetch_seq", "load_id", "request_id"]
@@ -32,7 +32,7 @@ def decode_detail_rows(details: DataFrame, keep: Sequence[str] = META) -> DataFr
     Keeps the ``keep`` columns and the body, followed by the vacancy fields.
     ``id`` is null unless the body is a complete JSON object with an integer id.
     """
-    parsed = details.select(*keep, "body", parse_vacancy_wire(F.col("body")).alias("_w"))
+    parsed = with_parsed(details.select(*keep, "body"), parse_vacancy_wire(F.col("body")))
     wire = F.col("_w")
     fields = F.when(parsed_object(F.col("body"), wire), F.struct(*vacancy_from_wire(wire)))
     return parsed.select(*keep, "body", fields.alias("_v")).select(

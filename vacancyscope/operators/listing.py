@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancyscope.functions.dates import window_days
-from vacancyscope.functions.json import page_item_ids, parse_page_wire, parsed_object, to_int
+from vacancyscope.functions.json import (
+    page_item_ids, parse_page_wire, parsed_object, to_int, with_parsed)
 from vacancyscope.functions.urls import detail_url, search_url
 
 PAGE_KEY = ["load_id", "day", "page"]
@@ -44,7 +45,7 @@ def decode_pages(search_pages: DataFrame) -> DataFrame:
     ``item_ids`` (``array<bigint>``, null elements for non-integer ids, null
     when ``items`` is absent), and ``usable`` (decoded with non-empty items).
     """
-    parsed = search_pages.withColumn("_w", parse_page_wire(F.col("body")))
+    parsed = with_parsed(search_pages, parse_page_wire(F.col("body")))
     wire = F.col("_w")
     decoded = parsed_object(F.col("body"), wire)
     items = F.when(decoded, page_item_ids(wire))

@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vacancyscope.functions.json import page_item_ids, parse_page_wire, parsed_object, to_int
+from vacancyscope.functions.json import (
+    page_item_ids, parse_page_wire, parsed_object, to_int, with_parsed)
 from vacancyscope.functions.urls import detail_url, search_url
 from vacancyscope.operators import listing
 from vacancyscope.sources import store
@@ -102,8 +103,7 @@ def crawl_search_pages(spark: SparkSession, loads: DataFrame, service: Service,
         with_url = requests.withColumn("url", search_url(base, F.col("keyword"), F.col("day"),
                                                          F.col("page")))
         got = _land(spark, service(with_url), f"{landing}/round={round_no}")
-        wire = parse_page_wire(F.col("body"))
-        decoded = got.select("*", wire.alias("_w")).select(
+        decoded = with_parsed(got, parse_page_wire(F.col("body"))).select(
             "load_id", "day", "page", "body",
             F.coalesce(F.when(parsed_object(F.col("body"), F.col("_w")),
                               F.size(page_item_ids(F.col("_w"))) > 0), F.lit(False)).alias("usable"),
