@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,16 +46,29 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path`` (lists files, reads no data)."""
+    try:
+        spark.read.schema("_probe int").parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
                   partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the table at ``path`` only after ``df`` has been fully written.
 
-    Returns the stored table read back with ``schema``.
+    When a table already exists there, the new version is first written to a
+    staging folder, so a failure while ``df`` is computed (or ``df`` reading
+    the old table) never leaves the target half-written.  A new path is
+    written directly.  Returns the stored table read back with ``schema``.
     """
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    write_table(df, staging, partition_by)
-    staged = spark.read.schema(schema).parquet(staging)
-    write_table(staged, path, partition_by)
+    if table_exists(spark, path):
+        staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+        write_table(df, staging, partition_by)
+        df = spark.read.schema(schema).parquet(staging)
+    write_table(df, path, partition_by)
     return read_table(spark, path, schema)
 
 
