@@ -45,4 +45,12 @@ JOB_REFERENCES = {
     "load_rejects": "load_rejects",
     "detail_id_mismatches": "detail_id_mismatches",
     "search_page_rejects": "search_page_rejects",
+    "skill_demand_per_load": "skill_demand_per_load",
+    "schedule_counts_per_load": "schedule_counts_per_load",
+    "experience_counts_per_load": "experience_counts_per_load",
+    "skill_report_per_load": "skill_report_per_load",
+    "skill_demand_by_keyword": "skill_demand_by_keyword",
+    "keyword_month_skill_report": "keyword_month_skill_report",
+    "keyword_month_schedule_report": "keyword_month_schedule_report",
+    "keyword_month_experience_report": "keyword_month_experience_report",
 }
