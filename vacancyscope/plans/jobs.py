@@ -444,3 +444,35 @@ def stream_load_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def impute_experience_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted experience level for each vacancy without one."""
     return impute.impute_experience_level(tables.read_vacancies(spark, tables_dir))
+
+
+# --- per-load and per-keyword label reports ---------------------------------------------
+
+def schedule_report_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most frequent schedules of each load run's snapshot."""
+    counts = stats.label_counts(_all_snapshots(spark, tables_dir), "schedule", ["load_id"])
+    return reports.top_k(counts, reports.DEFAULT_K, ["load_id"])
+
+
+def experience_report_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most frequent experience levels of each load run's snapshot."""
+    counts = stats.label_counts(_all_snapshots(spark, tables_dir), "experience", ["load_id"])
+    return reports.top_k(counts, reports.DEFAULT_K, ["load_id"])
+
+
+def _label_counts_by_keyword(spark: SparkSession, tables_dir: str, field: str) -> DataFrame:
+    loads, pages, details = _landed(spark, tables_dir)
+    latest = snapshots.latest_load(loads, ("keyword",))
+    counts = stats.label_counts(snapshots.load_snapshots(latest, pages, details), field, ["load_id"])
+    return (counts.join(latest.select("load_id", F.col("keyword").alias("search_keyword")), "load_id")
+            .select("search_keyword", "keyword", "count"))
+
+
+def schedule_counts_by_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies per schedule for each search keyword, over its most recent load."""
+    return _label_counts_by_keyword(spark, tables_dir, "schedule")
+
+
+def experience_counts_by_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies per experience level for each search keyword, over its most recent load."""
+    return _label_counts_by_keyword(spark, tables_dir, "experience")

@@ -53,4 +53,8 @@ JOB_REFERENCES = {
     "keyword_month_skill_report": "keyword_month_skill_report",
     "keyword_month_schedule_report": "keyword_month_schedule_report",
     "keyword_month_experience_report": "keyword_month_experience_report",
+    "schedule_report_per_load": "schedule_report_per_load",
+    "experience_report_per_load": "experience_report_per_load",
+    "schedule_counts_by_keyword": "schedule_counts_by_keyword",
+    "experience_counts_by_keyword": "experience_counts_by_keyword",
 }
