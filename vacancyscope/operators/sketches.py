@@ -82,11 +82,9 @@ def _sketch_tally(vacancies: DataFrame, depth: int, width: int) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("e")["kind"]).alias("kind")))
 
 
-def approx_skill_demand(vacancies: DataFrame, depth: int = SKETCH_DEPTH,
-                        width: int = SKETCH_WIDTH) -> DataFrame:
-    """``keyword, count``: sketch-estimated skill demand for every present name."""
-    tally = _sketch_tally(vacancies, depth, width)
-    lists = tally.where(F.col("kind") == 0).select(F.col("n").alias("_lists"))
+def _estimates(tally: DataFrame, depth: int, width: int) -> DataFrame:
+    """``keyword, estimate, lists``: sketch estimates of mention counts per name."""
+    lists = tally.where(F.col("kind") == 0).select(F.col("n").alias("lists"))
     # At most depth * width cells, gathered into one bounded map.
     table = (tally.where(F.col("kind") == 2)
              .agg(F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("_cells")))
@@ -96,7 +94,14 @@ def approx_skill_demand(vacancies: DataFrame, depth: int = SKETCH_DEPTH,
     estimate = F.array_min(F.transform(sketch_cells(F.col("keyword"), depth, width),
                                        lambda c: F.element_at(F.col("_cells"), c)))
     return (names.crossJoin(F.broadcast(table)).crossJoin(F.broadcast(lists))
-            .select("keyword", stats.percent(estimate, F.col("_lists")).alias("count")))
+            .select("keyword", estimate.alias("estimate"), "lists"))
+
+
+def approx_skill_demand(vacancies: DataFrame, depth: int = SKETCH_DEPTH,
+                        width: int = SKETCH_WIDTH) -> DataFrame:
+    """``keyword, count``: sketch-estimated skill demand for every present name."""
+    est = _estimates(_sketch_tally(vacancies, depth, width), depth, width)
+    return est.select("keyword", stats.percent(F.col("estimate"), F.col("lists")).alias("count"))
 
 
 def approx_skill_report(vacancies: DataFrame, k: int = reports.DEFAULT_K,
@@ -105,22 +110,20 @@ def approx_skill_report(vacancies: DataFrame, k: int = reports.DEFAULT_K,
 
     A name can belong to the true top ``k`` only if its estimate is at least
     the ``k``-th largest estimate minus the sketch's error bound (``e / width``
-    of all mentions, in percent of the list count).  Those candidates are
-    recounted exactly; the rest of the names are never counted exactly.
+    of all mentions).  Only mentions of those candidates are counted again,
+    filtered before the aggregation, so the exact pass shuffles candidate
+    counts only.
     """
-    estimates = approx_skill_demand(vacancies, depth, width)
-    totals = (estimates.agg(F.sum("count").alias("_total")))
-    kth = (estimates.orderBy(F.col("count").desc()).limit(k)
-           .agg(F.min("count").alias("_kth")))
+    est = _estimates(_sketch_tally(vacancies, depth, width), depth, width)
+    totals = est.agg(F.sum("estimate").alias("_total"), F.first("lists").alias("_lists"))
+    kth = est.orderBy(F.col("estimate").desc()).limit(k).agg(F.min("estimate").alias("_kth"))
     slack = F.col("_total") * F.lit(2.718281828459045 / width)
-    candidates = (estimates.crossJoin(F.broadcast(kth)).crossJoin(F.broadcast(totals))
-                  .where(F.col("count") >= F.col("_kth") - slack)
-                  .select(F.col("keyword").alias("_candidate")))
-    exact = stats.skill_tally(vacancies)
-    bases = exact.where(F.col("base")).select(F.col("n").alias("_lists"))
-    recounted = (exact.where(~F.col("base"))
-                 .join(candidates, F.col("name") == F.col("_candidate"), "left_semi")
-                 .crossJoin(F.broadcast(bases))
-                 .select(F.col("name").alias("keyword"),
-                         stats.percent(F.col("n"), F.col("_lists")).alias("count")))
-    return reports.top_k(recounted, k)
+    candidates = (est.crossJoin(F.broadcast(kth)).crossJoin(F.broadcast(totals))
+                  .where(F.col("estimate") >= F.col("_kth") - slack)
+                  .select(F.col("keyword").alias("name")))
+    mentions = vacancies.select(F.explode(F.transform("key_skills", lambda s: s["name"])).alias("name"))
+    recounted = (mentions.where(F.col("name").isNotNull())
+                 .join(candidates, "name", "left_semi")
+                 .groupBy("name").agg(F.count(F.lit(1)).alias("n")))
+    return reports.top_k(recounted.crossJoin(F.broadcast(totals)).select(
+        F.col("name").alias("keyword"), stats.percent(F.col("n"), F.col("_lists")).alias("count")), k)

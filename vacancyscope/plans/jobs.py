@@ -131,14 +131,17 @@ def experience_report_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reports_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three reports as JSON objects, tagged by report."""
-    parts = [
-        ("skill", skill_stat_report(spark, tables_dir)),
-        ("schedule", schedule_stat_report(spark, tables_dir)),
-        ("experience", experience_stat_report(spark, tables_dir)),
-    ]
+    """The three reports as JSON objects, tagged by report.
+
+    The statistics come from one read of the vacancies and are stored; each
+    report is the top of its stored table.
+    """
+    run = new_run_dir(spark, "reports_as_json")
+    pipelines.store_all_stats(spark, tables.read_vacancies(spark, tables_dir), run + "/stats", run + "/work")
     out = None
-    for name, rep in parts:
+    for name, stat in (("skill", store.SKILL_STAT_NAME), ("schedule", store.SCHEDULE_STAT_NAME),
+                       ("experience", store.EXPERIENCE_STAT_NAME)):
+        rep = pipelines.report_stored(spark, run + "/stats", stat)
         enc = reports.as_json(rep).select(F.lit(name).alias("report"), "rank", "json")
         out = enc if out is None else out.unionByName(enc)
     return out
@@ -146,11 +149,9 @@ def reports_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stat_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store each statistic in its own table and read all three back."""
-    root = _stats_root(spark, "stat_store_roundtrip")
+    run = new_run_dir(spark, "stat_store_roundtrip")
     vac = tables.read_vacancies(spark, tables_dir)
-    for name in (store.SKILL_STAT_NAME, store.SCHEDULE_STAT_NAME, store.EXPERIENCE_STAT_NAME):
-        pipelines.compute_stat(spark, vac, name, root)
-    return pipelines.stored_stats(spark, root)
+    return pipelines.store_all_stats(spark, vac, run + "/stats", run + "/work")
 
 
 def vacancy_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
