@@ -57,4 +57,21 @@ JOB_REFERENCES = {
     "experience_report_per_load": "experience_report_per_load",
     "schedule_counts_by_keyword": "schedule_counts_by_keyword",
     "experience_counts_by_keyword": "experience_counts_by_keyword",
+    "vacancy_store_roundtrip": "vacancy_store_roundtrip",
+    "decode_search_pages": "decode_search_pages",
+    "search_request_urls": "search_request_urls",
+    "decode_details": "decode_details",
+    "latest_detail_per_id": "latest_detail_per_id",
+    "merge_new_details": "latest_detail_per_id",
+    "load_all_runs": "load_all_runs",
+    "current_snapshot": "current_snapshot",
+    "load_keyword_month": "current_snapshot",
+    "stream_detail_rejects": "detail_rejects",
+    "stream_detail_upsert": "latest_detail_per_id",
+    "stream_load_snapshots": "load_all_runs",
+    "stream_skill_stat": "skill_demand",
+    "stream_schedule_stat": "schedule_counts",
+    "stream_experience_stat": "experience_counts",
+    "stream_search_page_rejects": "search_page_rejects",
+    "stream_listed_ids": "listed_ids",
 }
