@@ -65,3 +65,16 @@ def test_no_python_in_batch_statistics_and_snapshots(spark, folder, capsys):
 def test_latest_per_id_limits_before_the_shuffle(spark, folder, capsys):
     plan = _plan(det.latest_detail_per_id(tables.read_details(spark, folder)), capsys, run=False)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_one_load_snapshot_pushes_the_load_filter_into_both_scans(spark, folder, capsys):
+    loads = tables.read_loads(spark, folder)
+    load_id = loads.first()["load_id"]
+    snap = snapshots.snapshot_of(loads, tables.read_search_pages(spark, folder),
+                                 tables.read_details(spark, folder), load_id)
+    plan = _plan(snap, capsys, run=False)
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    pages = [s for s in scans if "day#" in s and "body#" in s]
+    details = [s for s in scans if "fetch_seq#" in s]
+    assert pages and details
+    assert all(f"EqualTo(load_id,{load_id})" in s for s in pages + details)

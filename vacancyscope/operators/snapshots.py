@@ -19,9 +19,15 @@ from vacancyscope.schemas import VACANCY_FIELDS
 
 def listed_usable_details(loads: DataFrame, search_pages: DataFrame,
                           details: DataFrame) -> DataFrame:
-    """Usable detail responses of each load for the ids that load lists."""
+    """Usable detail responses of each load for the ids that load lists.
+
+    Details are first restricted to the given loads, so a filter on
+    ``loads`` (one load run, or each keyword's latest) reaches the details
+    scan instead of being lost behind the listing's unnest.
+    """
     listed = distinct_listed(kept_pages(loads, search_pages))
-    usable = usable_details(details.select("fetch_seq", "load_id", "request_id", "body"))
+    mine = details.join(loads.select("load_id"), "load_id", "left_semi")
+    usable = usable_details(mine.select("fetch_seq", "load_id", "request_id", "body"))
     return usable.join(listed, ["load_id", "request_id"], "left_semi")
 
 

@@ -114,7 +114,8 @@ def load_snapshot(spark: SparkSession, loads: DataFrame, search_pages: DataFrame
 def listed_details(loads: DataFrame, search_pages: DataFrame, details: DataFrame) -> DataFrame:
     """Landed detail rows (copies once, body unchanged) that each load's listing asks for."""
     listed = listing.distinct_listed(listing.kept_pages(loads, search_pages))
-    return (details.join(listed, ["load_id", "request_id"], "left_semi")
+    mine = details.join(loads.select("load_id"), "load_id", "left_semi")
+    return (mine.join(listed, ["load_id", "request_id"], "left_semi")
             .dropDuplicates(["fetch_seq"])
             .select("fetch_seq", "load_id", "request_id", "fetched_at", "body"))
 
@@ -123,7 +124,8 @@ def listed_without_detail(loads: DataFrame, search_pages: DataFrame,
                           details: DataFrame) -> DataFrame:
     """Listed ``(load_id, request_id)`` pairs with no usable detail response in that load."""
     listed = listing.distinct_listed(listing.kept_pages(loads, search_pages))
-    usable = det.usable_details(details.select("fetch_seq", "load_id", "request_id", "body"))
+    mine = details.join(loads.select("load_id"), "load_id", "left_semi")
+    usable = det.usable_details(mine.select("fetch_seq", "load_id", "request_id", "body"))
     return listed.join(usable.select("load_id", "request_id"), ["load_id", "request_id"], "left_anti")
 
 
