@@ -43,3 +43,17 @@ def test_replace_table_survives_reading_its_own_path(spark, tmp_dir):
     current = spark.read.parquet(path)
     replaced = store.replace_table(spark, current.selectExpr("id + 10 as id"), path, current.schema)
     assert sorted(r[0] for r in replaced.collect()) == [10, 11, 12]
+
+
+def test_vacancy_documents_read_from_json_lines(spark, tmp_dir):
+    # Two made-up documents: quoted numbers, an unknown field, null versus empty skills.
+    lines = ['{"id":"7","name":"a","salary":{"from":"100","to":200,"currency":"RUR"},"premium":true,'
+             '"key_skills":[]}',
+             '{"id":8,"schedule":{"id":"r","name":"Remote"},"key_skills":null}']
+    path = tmp_dir + "/docs.jsonl"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(lines))
+    rows = {r["id"]: r for r in store.read_vacancies(spark, path, "json").collect()}
+    assert rows[7]["salary"]["from"] == 100 and rows[7]["salary"]["to"] == 200
+    assert rows[7]["key_skills"] == [] and rows[8]["key_skills"] is None
+    assert rows[8]["schedule"]["name"] == "Remote"

@@ -77,8 +77,21 @@ def write_vacancies(df: DataFrame, path: str) -> None:
     write_table(df.select(*[F.col(f.name).cast(f.dataType) for f in VACANCY.fields]), path)
 
 
-def read_vacancies(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, VACANCY)
+def read_vacancies(spark: SparkSession, path: str, fmt: str = "parquet",
+                   options: dict[str, str] | None = None) -> DataFrame:
+    """Read stored vacancy documents with the declared schema.
+
+    ``fmt="json"`` reads JSON-lines documents through the wire schema, so ids
+    and salary bounds may be quoted or bare and unknown fields are ignored;
+    other formats are read with the stored schema directly.
+    """
+    if fmt == "json":
+        from vacancyscope.functions.json import vacancy_from_wire
+        from vacancyscope.schemas import VACANCY_WIRE
+
+        wire = spark.read.options(**(options or {})).schema(VACANCY_WIRE).json(path)
+        return wire.select(F.struct(*wire.columns).alias("_w")).select(*vacancy_from_wire(F.col("_w")))
+    return spark.read.format(fmt).options(**(options or {})).schema(VACANCY).load(path)
 
 
 def stat_path(root: str, name: str) -> str:
