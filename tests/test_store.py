@@ -57,3 +57,14 @@ def test_vacancy_documents_read_from_json_lines(spark, tmp_dir):
     assert rows[7]["salary"]["from"] == 100 and rows[7]["salary"]["to"] == 200
     assert rows[7]["key_skills"] == [] and rows[8]["key_skills"] is None
     assert rows[8]["schedule"]["name"] == "Remote"
+
+
+def test_all_statistics_stored_in_one_write_keep_empty_ones(spark, tmp_dir):
+    from vacancyscope.plans import pipelines
+    # No vacancy has a skill list, so the skill statistic is empty but still stored.
+    docs = [{"id": 1, "schedule": {"id": "a", "name": "Remote"}, "key_skills": None}]
+    pipelines.store_all_stats(spark, small_vacancies(spark), tmp_dir)
+    back = pipelines.store_all_stats(spark, vacancies_df(spark, docs), tmp_dir)
+    assert rows_of(back) == [("schedule", "Remote", 1.0)]
+    assert store.read_stat(spark, tmp_dir, store.SKILL_STAT_NAME).collect() == []
+    assert rows_of(store.read_stat(spark, tmp_dir, store.SCHEDULE_STAT_NAME)) == [("Remote", 1)]

@@ -73,9 +73,8 @@ def compute_stat_by_name(spark: SparkSession, tables_dir: str,
 
 def all_stats_one_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three statistics from one read of the vacancies, each stored separately."""
-    run = new_run_dir(spark, "all_stats_one_scan")
     vac = tables.read_vacancies(spark, tables_dir)
-    return pipelines.store_all_stats(spark, vac, run + "/stats", run + "/work")
+    return pipelines.store_all_stats(spark, vac, _stats_root(spark, "all_stats_one_scan"))
 
 
 def skill_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,22 +135,24 @@ def reports_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     The statistics come from one read of the vacancies and are stored; each
     report is the top of its stored table.
     """
-    run = new_run_dir(spark, "reports_as_json")
-    pipelines.store_all_stats(spark, tables.read_vacancies(spark, tables_dir), run + "/stats", run + "/work")
-    out = None
-    for name, stat in (("skill", store.SKILL_STAT_NAME), ("schedule", store.SCHEDULE_STAT_NAME),
-                       ("experience", store.EXPERIENCE_STAT_NAME)):
-        rep = pipelines.report_stored(spark, run + "/stats", stat)
-        enc = reports.as_json(rep).select(F.lit(name).alias("report"), "rank", "json")
-        out = enc if out is None else out.unionByName(enc)
-    return out
+    stored = pipelines.store_all_stats(spark, tables.read_vacancies(spark, tables_dir),
+                                       _stats_root(spark, "reports_as_json"))
+    # Label counts are whole numbers and are encoded as JSON integers.
+    typed = stored.select("stat", "keyword", F.when(F.col("stat") == "skill", F.col("count"))
+                          .alias("_demand"), F.col("count").cast("bigint").alias("_n"))
+    ranked = reports.top_k(stored, reports.DEFAULT_K, ["stat"]).select("stat", "rank", "keyword")
+    joined = ranked.join(typed, ["stat", "keyword"])
+    skill = joined.where(F.col("stat") == "skill").select(
+        "stat", "rank", "keyword", F.col("_demand").alias("count"))
+    labels = joined.where(F.col("stat") != "skill").select("stat", "rank", "keyword", F.col("_n").alias("count"))
+    return (reports.as_json(skill).unionByName(reports.as_json(labels))
+            .select(F.col("stat").alias("report"), "rank", "json"))
 
 
 def stat_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store each statistic in its own table and read all three back."""
-    run = new_run_dir(spark, "stat_store_roundtrip")
     vac = tables.read_vacancies(spark, tables_dir)
-    return pipelines.store_all_stats(spark, vac, run + "/stats", run + "/work")
+    return pipelines.store_all_stats(spark, vac, _stats_root(spark, "stat_store_roundtrip"))
 
 
 def vacancy_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

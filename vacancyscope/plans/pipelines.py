@@ -61,35 +61,28 @@ def report_stored(spark: SparkSession, stats_root: str, name: str,
     return reports.top_k(store.read_stat(spark, stats_root, name), k)
 
 
-def store_all_stats(spark: SparkSession, vacancies: DataFrame, stats_root: str,
-                    work_dir: str) -> DataFrame:
+STAT_TAGS = {"skill": store.SKILL_STAT_NAME, "schedule": store.SCHEDULE_STAT_NAME,
+             "experience": store.EXPERIENCE_STAT_NAME}
+
+
+def store_all_stats(spark: SparkSession, vacancies: DataFrame, stats_root: str) -> DataFrame:
     """All three statistics from one read of ``vacancies``, each stored in its own table.
 
-    The combined result is written once to ``work_dir`` (cutting the lineage
-    back to the scan), and the three tables are split from that copy.
-    Returns ``stat, keyword, count double`` read back from the stored tables.
+    The three tables are written by one job (one partition folder per
+    statistic).  Returns ``stat, keyword, count double`` read back, with
+    ``stat`` one of ``skill``, ``schedule`` and ``experience``.
     """
-    combined_path = f"{work_dir.rstrip('/')}/all_stats"
-    store.write_table(stats.all_stats(vacancies), combined_path)
-    combined = spark.read.parquet(combined_path)
-    names = {"skill": store.SKILL_STAT_NAME, "schedule": store.SCHEDULE_STAT_NAME,
-             "experience": store.EXPERIENCE_STAT_NAME}
-    for stat, name in names.items():
-        store.write_stat(combined.where(F.col("stat") == stat), stats_root, name)
+    tag_to_name = F.create_map(*[F.lit(x) for kv in STAT_TAGS.items() for x in kv])
+    combined = stats.all_stats(vacancies).withColumn("stat", tag_to_name[F.col("stat")])
+    store.write_all_stats(spark, combined, stats_root)
     return stored_stats(spark, stats_root)
 
 
 def stored_stats(spark: SparkSession, stats_root: str) -> DataFrame:
     """The three stored statistics as ``stat, keyword, count double``."""
-    names = {"skill": store.SKILL_STAT_NAME, "schedule": store.SCHEDULE_STAT_NAME,
-             "experience": store.EXPERIENCE_STAT_NAME}
-    parts = [store.read_stat(spark, stats_root, name).select(
-        F.lit(stat).alias("stat"), "keyword", F.col("count").cast("double").alias("count"))
-        for stat, name in names.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    name_to_tag = F.create_map(*[F.lit(x) for tag, name in STAT_TAGS.items() for x in (name, tag)])
+    return (store.read_all_stats(spark, stats_root)
+            .select(name_to_tag[F.col("stat")].alias("stat"), "keyword", "count"))
 
 
 def check_load_id(loads: DataFrame, load_id: int) -> None:

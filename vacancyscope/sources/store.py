@@ -2,9 +2,11 @@
 
 Every write is a full overwrite of its own path, so storing twice leaves no
 duplicate rows and an empty result leaves an empty table rather than stale
-rows.  Statistics live one per path (``<root>/<statistic name>``), which
-keeps an empty result from being skipped the way a dynamic partition
-overwrite would skip it.
+rows.  Statistics live one per folder, ``<root>/stat=<statistic name>``:
+each is its own table (an empty result is written as an empty table rather
+than skipped, as a dynamic partition overwrite would), and together they
+form one table partitioned by ``stat`` that can be written and read in a
+single job when all three are computed at once.
 
 ``replace_table`` first writes the new version to a staging folder and only
 then overwrites the target from it: the old table survives any failure while
@@ -95,7 +97,33 @@ def read_vacancies(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def stat_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
+    return f"{root.rstrip('/')}/stat={name}"
+
+
+STATS_TABLE = T.StructType([
+    T.StructField("keyword", T.StringType()),
+    T.StructField("count", T.DoubleType()),
+    T.StructField("stat", T.StringType()),
+])
+
+
+def write_all_stats(spark: SparkSession, combined: DataFrame, root: str) -> None:
+    """Store ``stat, keyword, count double`` rows (``stat`` a statistic name) in one write.
+
+    Replaces every statistic under ``root``; a statistic with no rows is
+    stored as an empty table.
+    """
+    write_table(combined.select("keyword", F.col("count").cast("double").alias("count"), "stat"),
+                root, ("stat",))
+    for name in STAT_SCHEMAS:
+        if not table_exists(spark, stat_path(root, name)):
+            write_table(spark.createDataFrame([], "keyword string, count double"), stat_path(root, name))
+
+
+def read_all_stats(spark: SparkSession, root: str) -> DataFrame:
+    """All stored statistics as ``stat, keyword, count double`` in one read."""
+    return (spark.read.schema(STATS_TABLE).parquet(root)
+            .select("stat", "keyword", F.col("count").cast("double").alias("count")))
 
 
 def write_stat(df: DataFrame, root: str, name: str) -> None:
