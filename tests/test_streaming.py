@@ -100,10 +100,13 @@ def test_detail_rejects_stream_once_per_fetch(spark, source, tmp_dir):
 def test_snapshot_stream_equals_batch_snapshots(spark, source, tmp_dir):
     folder, out = source
     loads = tables.read_loads(spark, folder)
-    _run_twice(spark, out, ["search_pages", "details"],
-               lambda s: ingest.start_load_snapshots(loads, s["search_pages"], s["details"],
-                                                     tmp_dir + "/landed", tmp_dir + "/snap",
-                                                     tmp_dir + "/cp"), tmp_dir, _pattern)
+    def start(s):
+        queries = ingest.start_load_snapshots(spark, loads, s["search_pages"], s["details"],
+                                              tmp_dir + "/work", tmp_dir + "/snap")
+        for q in queries[:-1]:
+            sources.run_until_caught_up(q)
+        return queries[-1]
+    _run_twice(spark, out, ["search_pages", "details"], start, tmp_dir, _pattern)
     got = ingest.read_snapshots(spark, tmp_dir + "/snap")
     expected = snapshots.load_snapshots(loads, tables.read_search_pages(spark, folder),
                                         tables.read_details(spark, folder))

@@ -436,8 +436,9 @@ def stream_load_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     loads = tables.read_loads(spark, tables_dir)
     pages = stream_sources.read_table_stream(spark, tables_dir, "search_pages")
     details = stream_sources.read_table_stream(spark, tables_dir, "details")
-    stream_sources.run_until_caught_up(stream_ingest.start_load_snapshots(
-        loads, pages, details, run + "/landed", run + "/snapshots", run + "/checkpoint"))
+    for query in stream_ingest.start_load_snapshots(spark, loads, pages, details, run + "/work",
+                                                    run + "/snapshots"):
+        stream_sources.run_until_caught_up(query)
     return stream_ingest.read_snapshots(spark, run + "/snapshots")
 
 
