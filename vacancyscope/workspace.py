@@ -32,9 +32,10 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
 
 def _is_local(spark: SparkSession) -> bool:
     try:
-        return spark.sparkContext.master.startswith("local")
+        master = spark.sparkContext.master
     except Exception:
-        return False
+        master = spark.conf.get("spark.master", None) or ""
+    return master.startswith("local")
 
 
 def store_root(spark: SparkSession) -> str:
@@ -50,7 +51,10 @@ def store_root(spark: SparkSession) -> str:
             "set spark.checkpoint.dir (or vacancyscope.store.dir) to a folder "
             "shared by all executors before running stored jobs")
     folder = tempfile.mkdtemp(prefix="vacancyscope-")
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
+    try:
+        spark.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
+    except Exception:
+        pass
     spark.conf.set(STORE_CONF, os.path.join(folder, "store"))
     return os.path.join(folder, "store")
 
