@@ -126,12 +126,14 @@ def load_all_snapshots(spark: SparkSession, loads: DataFrame, search_pages: Data
                        details: DataFrame, path: str) -> DataFrame:
     """Store every load run's snapshot, one partition per load run.
 
-    Rows are range-partitioned by (load_id, id) before the write, so each
-    task writes few files and a load holding most rows is spread over many
-    tasks.  The whole table is replaced, so rerunning adds no rows.
+    Rows are rebalanced by load_id before the write: adaptive execution
+    groups each load's rows into few tasks (so few files per partition)
+    while splitting a load that holds most rows over many tasks, without an
+    extra pass over the data.  The whole table is replaced, so rerunning adds
+    no rows.
     """
     snaps = snapshots.load_snapshots(loads, search_pages, details)
-    laid_out = snaps.repartitionByRange("load_id", "id")
+    laid_out = snaps.hint("rebalance", "load_id")
     stored_schema = T.StructType([*VACANCY.fields, T.StructField("load_id", T.LongType())])
     stored = store.replace_table(spark, laid_out, path, stored_schema, partition_by=("load_id",))
     return stored.select("load_id", *VACANCY_FIELDS)
