@@ -1,4 +1,4 @@
-"""Small hand-written inputs with known results."""
+"""Small hand-written inputs with known results; every row is made up for the tests."""
 
 from __future__ import annotations
 
