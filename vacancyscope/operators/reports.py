@@ -33,9 +33,9 @@ def top_k(stat: DataFrame, k: int = DEFAULT_K, group_cols: Sequence[str] = ()) -
         ranked = stat.withColumn("rank", F.row_number().over(w).cast("int"))
         return ranked.where(F.col("rank") <= k).select(*group_cols, "rank", "keyword", "count", *rest)
     top = stat.orderBy(*order).limit(k)
-    # At most k rows remain, so a single-partition window is bounded here.
+    # At most k rows remain, so the single-partition window and sort are bounded.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select("rank", "keyword", "count", *rest)
+    return ranked.select("rank", "keyword", "count", *rest).orderBy("rank")
 
 
 def with_share(report: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
