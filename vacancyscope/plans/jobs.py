@@ -78,22 +78,27 @@ def all_stats_one_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skill_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per named skill element: vacancy id, list position and skill name."""
     return stats.skill_mentions(tables.read_vacancies(spark, tables_dir))
 
 
 def skill_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions of each exact skill name over all vacancies, repeats counted."""
     return stats.skill_mention_counts(tables.read_vacancies(spark, tables_dir))
 
 
 def skill_denominator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of vacancies that carry a skill list (empty lists included)."""
     return stats.skill_denominator(tables.read_vacancies(spark, tables_dir))
 
 
 def schedule_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vacancy's schedule name, for vacancies that have one."""
     return stats.label_values(tables.read_vacancies(spark, tables_dir), "schedule")
 
 
 def strict_label_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Present labels without a name, which strict statistics refuse."""
     return stats.strict_label_violations(tables.read_vacancies(spark, tables_dir))
 
 
@@ -144,7 +149,8 @@ def reports_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = ranked.join(typed, ["stat", "keyword"])
     skill = joined.where(F.col("stat") == "skill").select(
         "stat", "rank", "keyword", F.col("_demand").alias("count"))
-    labels = joined.where(F.col("stat") != "skill").select("stat", "rank", "keyword", F.col("_n").alias("count"))
+    labels = joined.where(F.col("stat") != "skill").select(
+        "stat", "rank", "keyword", F.col("_n").alias("count"))
     return (reports.as_json(skill).unionByName(reports.as_json(labels))
             .select(F.col("stat").alias("report"), "rank", "json"))
 
@@ -169,42 +175,51 @@ def _loads_pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 
 def day_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar-month window of days each load run searches."""
     return listing.day_windows(tables.read_loads(spark, tables_dir))
 
 
 def decode_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed search response decoded: page count, result count, item ids."""
     return listing.decoded_search_pages(tables.read_search_pages(spark, tables_dir))
 
 
 def search_page_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed search responses with no body or no decodable items array."""
     return listing.search_page_rejects(tables.read_search_pages(spark, tables_dir))
 
 
 def page_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages each load keeps per window day under the loader's stop rule."""
     return listing.page_cutoff(*_loads_pages(spark, tables_dir))
 
 
 def listed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per vacancy id listed on a kept page, repeats kept."""
     return listing.listed_ids(listing.kept_pages(*_loads_pages(spark, tables_dir)))
 
 
 def load_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load and window day: pages kept, ids listed and distinct ids listed."""
     loads, pages = _loads_pages(spark, tables_dir)
     return listing.load_day_summary(loads, listing.kept_pages(loads, pages))
 
 
 def repeated_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies a load lists more than once, with how often and on how many days."""
     return listing.repeated_listings(listing.kept_pages(*_loads_pages(spark, tables_dir)))
 
 
 def search_request_urls(spark: SparkSession, tables_dir: str,
                         base: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The search request address of every landed page on a window day."""
     loads, pages = _loads_pages(spark, tables_dir)
     return listing.search_request_urls(loads, pages, base)
 
 
 def detail_request_urls(spark: SparkSession, tables_dir: str,
                         base: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The detail request address of every distinct vacancy each load lists."""
     return listing.detail_request_urls(listing.kept_pages(*_loads_pages(spark, tables_dir)), base)
 
 
@@ -227,18 +242,22 @@ def decode_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detail_id_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable detail responses whose record id differs from the id requested."""
     return det.detail_id_mismatches(tables.read_details(spark, tables_dir))
 
 
 def latest_detail_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest usable detail record of each vacancy id over all load runs."""
     return det.latest_detail_per_id(tables.read_details(spark, tables_dir))
 
 
 def listed_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed detail responses each load's kept listing asks for."""
     return pipelines.listed_details(*_landed(spark, tables_dir))
 
 
 def listed_without_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed vacancies of each load with no usable detail response in that load."""
     return pipelines.listed_without_detail(*_landed(spark, tables_dir))
 
 
@@ -301,18 +320,22 @@ def _all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skill_demand_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skill demand over each load run's own snapshot, all runs in one job."""
     return stats.skill_demand(_all_snapshots(spark, tables_dir), ["load_id"])
 
 
 def schedule_counts_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies per schedule name in each load run's snapshot."""
     return stats.label_counts(_all_snapshots(spark, tables_dir), "schedule", ["load_id"])
 
 
 def experience_counts_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies per experience name in each load run's snapshot."""
     return stats.label_counts(_all_snapshots(spark, tables_dir), "experience", ["load_id"])
 
 
 def skill_report_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most demanded skills of each load run's snapshot."""
     demand = stats.skill_demand(_all_snapshots(spark, tables_dir), ["load_id"])
     return reports.top_k(demand, reports.DEFAULT_K, ["load_id"])
 
@@ -341,29 +364,35 @@ def keyword_month_skill_report(spark: SparkSession, tables_dir: str,
 
 def keyword_month_schedule_report(spark: SparkSession, tables_dir: str,
                                   load_id: int | None = None) -> DataFrame:
+    """Load a keyword's month, store its schedule counts and report the top 50."""
     return _keyword_month_report(spark, tables_dir, store.SCHEDULE_STAT_NAME, load_id)
 
 
 def keyword_month_experience_report(spark: SparkSession, tables_dir: str,
                                     load_id: int | None = None) -> DataFrame:
+    """Load a keyword's month, store its experience counts and report the top 50."""
     return _keyword_month_report(spark, tables_dir, store.EXPERIENCE_STAT_NAME, load_id)
 
 
 # --- approximate statistics ------------------------------------------------------------
 
 def approx_distinct_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An estimate (HyperLogLog++) of the number of distinct skill names."""
     return sketches.approx_distinct_skills(tables.read_vacancies(spark, tables_dir))
 
 
 def approx_distinct_listed_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load and day with a kept page, an estimate of the distinct ids listed."""
     return sketches.approx_distinct_listed_per_day(listing.kept_pages(*_loads_pages(spark, tables_dir)))
 
 
 def approx_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count-min sketch estimates of skill demand for every skill name present."""
     return sketches.approx_skill_demand(tables.read_vacancies(spark, tables_dir))
 
 
 def approx_skill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top 50 skills from sketch candidates recounted exactly."""
     return sketches.approx_skill_report(tables.read_vacancies(spark, tables_dir))
 
 
@@ -383,6 +412,7 @@ def stream_skill_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_schedule_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the schedule statistic stream over the landed vacancies; returns the stored statistic."""
     run = _stream_run(spark, "stream_schedule_stat")
     vac = stream_sources.read_table_stream(spark, tables_dir, "vacancies")
     stream_sources.run_until_caught_up(
@@ -391,6 +421,7 @@ def stream_schedule_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_experience_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the experience statistic stream over the landed vacancies; returns the stored statistic."""
     run = _stream_run(spark, "stream_experience_stat")
     vac = stream_sources.read_table_stream(spark, tables_dir, "vacancies")
     stream_sources.run_until_caught_up(
@@ -399,6 +430,7 @@ def stream_experience_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_search_page_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine unusable search responses as they land; returns the quarantine table."""
     run = _stream_run(spark, "stream_search_page_rejects")
     pages = stream_sources.read_table_stream(spark, tables_dir, "search_pages")
     stream_sources.run_until_caught_up(
@@ -407,6 +439,7 @@ def stream_search_page_rejects(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_detail_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine unusable detail responses as they land; returns the quarantine table."""
     run = _stream_run(spark, "stream_detail_rejects")
     details = stream_sources.read_table_stream(spark, tables_dir, "details")
     stream_sources.run_until_caught_up(
@@ -415,6 +448,7 @@ def stream_detail_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_listed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn landed search pages into listed ids as they land; returns the listing table."""
     run = _stream_run(spark, "stream_listed_ids")
     loads = tables.read_loads(spark, tables_dir)
     pages = stream_sources.read_table_stream(spark, tables_dir, "search_pages")
@@ -424,6 +458,7 @@ def stream_listed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_detail_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert landed detail responses into a latest-per-id table; returns the table."""
     run = _stream_run(spark, "stream_detail_upsert")
     details = stream_sources.read_table_stream(spark, tables_dir, "details")
     stream_sources.run_until_caught_up(stream_ingest.start_detail_upsert(
@@ -432,6 +467,7 @@ def stream_detail_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_load_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build every load run's snapshot from page and detail streams; returns the snapshots."""
     run = _stream_run(spark, "stream_load_snapshots")
     loads = tables.read_loads(spark, tables_dir)
     pages = stream_sources.read_table_stream(spark, tables_dir, "search_pages")
