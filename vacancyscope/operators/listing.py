@@ -6,12 +6,11 @@ first page that is missing, undecodable or empty.  Pages landed beyond that
 point (or beyond ``P``) are never used.  Re-landed copies of a page are
 identical, so each (load_id, day, page) counts once.
 
-The cut-off is one window over (load_id, day) ordered by page: among usable
-pages, a page is kept when its number equals its dense rank minus one, which
-holds exactly for the unbroken run that starts at page 0.  Pages are decoded
-before the shuffle, so only ids (not JSON text) cross the network, and the
-join with the day windows, the window and the de-duplication all share one
-hash partitioning on (load_id, day).
+The cut-off is one window over (load_id, day) ordered by page: among the
+distinct usable pages, a page is kept when its number equals its row number
+minus one, which holds exactly for the unbroken run that starts at page 0.
+Pages are decoded before any shuffle, so only ids (not JSON text) cross the
+network, and copies are collapsed by partial aggregation before the window.
 """
 
 from __future__ import annotations
@@ -85,20 +84,22 @@ def kept_pages(loads: DataFrame, search_pages: DataFrame) -> DataFrame:
     """The pages each load reads before its per-day stop.
 
     Returns ``load_id, day, page, item_ids`` with one row per kept page.
+    Re-landed copies are removed first, with map-side partial aggregation,
+    so even a page landed a huge number of times reaches the window once.
     """
     usable = (decode_pages(search_pages.select(*PAGE_KEY, "body"))
               .where(F.col("usable") & (F.col("page") >= 0))
-              .select(*PAGE_KEY, "pages", "item_ids"))
+              .select(*PAGE_KEY, "pages", "item_ids")
+              .dropDuplicates(PAGE_KEY))
     in_window = usable.join(load_days(loads), ["load_id", "day"], "left_semi")
     by_page = Window.partitionBy("load_id", "day").orderBy("page")
     ranked = in_window.select(
         "*",
-        F.dense_rank().over(by_page).alias("_rank"),
+        F.row_number().over(by_page).alias("_rank"),
         F.first("pages").over(by_page).alias("_last"),
     )
     last = F.greatest(F.coalesce(F.col("_last"), F.lit(0)), F.lit(0))
     return (ranked.where((F.col("page") == F.col("_rank") - 1) & (F.col("page") <= last))
-            .dropDuplicates(PAGE_KEY)
             .select(*PAGE_KEY, "item_ids"))
 
 

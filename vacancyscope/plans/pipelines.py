@@ -107,9 +107,10 @@ def load_snapshot(spark: SparkSession, loads: DataFrame, search_pages: DataFrame
 def listed_details(loads: DataFrame, search_pages: DataFrame, details: DataFrame) -> DataFrame:
     """Landed detail rows (copies once, body unchanged) that each load's listing asks for."""
     listed = listing.distinct_listed(listing.kept_pages(loads, search_pages))
-    mine = details.join(loads.select("load_id"), "load_id", "left_semi")
+    # Copies collapse map-side before the join's shuffle.
+    mine = (details.join(loads.select("load_id"), "load_id", "left_semi")
+            .dropDuplicates(["fetch_seq"]))
     return (mine.join(listed, ["load_id", "request_id"], "left_semi")
-            .dropDuplicates(["fetch_seq"])
             .select("fetch_seq", "load_id", "request_id", "fetched_at", "body"))
 
 
