@@ -3,8 +3,8 @@
     python -m vacancyscope skill_stat_report /data/tables --show 50
     python -m vacancyscope load_all_runs /data/tables --output /data/out/snapshots
 
-Submit it with ``spark-submit -m``-style launchers or run it where a Spark
-session can be created; the session's own settings (master, checkpoint
+Run it with spark-submit or anywhere a Spark session can be created; the
+session's own settings (master, checkpoint
 folder, shuffle partitions) apply.
 """
 
