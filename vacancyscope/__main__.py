@@ -4,8 +4,7 @@
     python -m vacancyscope load_all_runs /data/tables --output /data/out/snapshots
 
 Run it with spark-submit or anywhere a Spark session can be created; the
-session's own settings (master, checkpoint
-folder, shuffle partitions) apply.
+session's own settings (master, checkpoint folder, shuffle partitions) apply.
 """
 
 from __future__ import annotations
