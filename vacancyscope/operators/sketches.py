@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancyscope.operators import reports, stats
+from vacancyscope.workspace import ensure_checkpoint_dir
 
 SKETCH_WIDTH = 8192
 SKETCH_DEPTH = 7
@@ -114,7 +115,10 @@ def approx_skill_report(vacancies: DataFrame, k: int = reports.DEFAULT_K,
     filtered before the aggregation, so the exact pass shuffles candidate
     counts only.
     """
-    est = _estimates(_sketch_tally(vacancies, depth, width), depth, width)
+    # The estimates (one row per distinct name) feed three consumers; a
+    # reliable checkpoint computes them once and cuts the lineage to the scan.
+    ensure_checkpoint_dir(vacancies.sparkSession)
+    est = _estimates(_sketch_tally(vacancies, depth, width), depth, width).checkpoint()
     totals = est.agg(F.sum("estimate").alias("_total"), F.first("lists").alias("_lists"))
     kth = est.orderBy(F.col("estimate").desc()).limit(k).agg(F.min("estimate").alias("_kth"))
     slack = F.col("_total") * F.lit(2.718281828459045 / width)

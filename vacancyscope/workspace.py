@@ -62,3 +62,20 @@ def store_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for one run of ``job``."""
     return f"{store_root(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` usable: set the checkpoint folder if unset.
+
+    Uses ``vacancyscope.store.dir`` when given; otherwise only a local-mode
+    session gets a folder of its own (see :func:`store_root`).
+    """
+    if _checkpoint_dir(spark):
+        return
+    configured = spark.conf.get(STORE_CONF, None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured.rstrip("/") + "/checkpoints")
+        return
+    store_root(spark)
+    if not _checkpoint_dir(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
