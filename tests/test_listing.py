@@ -106,3 +106,20 @@ def test_search_page_rejects(spark):
     df = spark.createDataFrame(rows, "load_id bigint, day date, page int, fetched_at timestamp, body string")
     got = rows_of(listing.search_page_rejects(df).select("page", "reason"))
     assert got == [(0, "null"), (1, "undecodable"), (3, "undecodable"), (4, "undecodable")]
+
+
+def test_unknown_load_is_rejected_and_a_known_one_stored(spark, tmp_dir):
+    import pytest
+
+    from vacancyscope.plans import pipelines
+    loads, pages, details = small_load(spark)
+    with pytest.raises(ValueError):
+        pipelines.load_snapshot(spark, loads, pages, details, 999, tmp_dir + "/snap", tmp_dir + "/q")
+    snap = pipelines.load_snapshot(spark, loads, pages, details, 1, tmp_dir + "/snap", tmp_dir + "/q",
+                                   tmp_dir + "/work")
+    assert rows_of(snap.select("id", "name")) == [(1, "a"), (2, "b"), (3, "new"), (6, "f")]
+    rejects = spark.read.parquet(tmp_dir + "/q")
+    assert rows_of(rejects.select("fetch_seq", "reason")) == [(5, "null"), (6, "undecodable"), (8, "null")]
+    again = pipelines.load_snapshot(spark, loads, pages, details, 1, tmp_dir + "/snap", tmp_dir + "/q",
+                                    tmp_dir + "/work2")
+    assert rows_of(again) == rows_of(snap)

@@ -298,10 +298,13 @@ def _latest_load_id(loads: DataFrame) -> int:
 def load_keyword_month(spark: SparkSession, tables_dir: str, load_id: int | None = None) -> DataFrame:
     """Build and store one load run's snapshot (by default the latest requested run)."""
     loads, pages, details = _landed(spark, tables_dir)
-    lid = _latest_load_id(loads) if load_id is None else load_id
     run = new_run_dir(spark, "load_keyword_month")
-    return pipelines.load_snapshot(spark, loads, pages, details, lid,
-                                   run + "/snapshot", run + "/quarantine")
+    if load_id is None:
+        # The latest load is known to exist, so no separate check is needed.
+        return pipelines.load_snapshot(spark, loads, pages, details, _latest_load_id(loads),
+                                       run + "/snapshot", run + "/quarantine", run + "/work", check=False)
+    return pipelines.load_snapshot(spark, loads, pages, details, load_id,
+                                   run + "/snapshot", run + "/quarantine", run + "/work")
 
 
 def current_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from vacancyscope.operators import listing
 from vacancyscope.operators import reports
 from vacancyscope.operators import snapshots
 from vacancyscope.operators import stats
-from vacancyscope.schemas import VACANCY, VACANCY_FIELDS
+from vacancyscope.schemas import DETAILS, VACANCY, VACANCY_FIELDS
 from vacancyscope.sources import store
 
 StatBuilder = Callable[[DataFrame], DataFrame]
@@ -93,14 +94,25 @@ def check_load_id(loads: DataFrame, load_id: int) -> None:
 
 def load_snapshot(spark: SparkSession, loads: DataFrame, search_pages: DataFrame,
                   details: DataFrame, load_id: int, snapshot_path: str,
-                  quarantine_path: str) -> DataFrame:
-    """Build and store the snapshot of load ``load_id``; returns the stored snapshot."""
-    check_load_id(loads, load_id)
+                  quarantine_path: str, work_dir: str | None = None,
+                  check: bool = True) -> DataFrame:
+    """Build and store the snapshot of load ``load_id``; returns the stored snapshot.
+
+    The load's listed detail responses are selected once (one pass over the
+    landed tables, filtered to the load) and written to ``work_dir``; the
+    quarantine of unusable responses and the snapshot are both built from
+    that copy.  The stored snapshot is replaced only after the new one has
+    been written completely.
+    """
+    if check:
+        check_load_id(loads, load_id)
     one = loads.where(F.col("load_id") == F.lit(load_id))
-    rejects = det.detail_rejects(
-        listed_details(one, search_pages, details).select("fetch_seq", "load_id", "request_id", "body"))
-    store.write_table(rejects, quarantine_path)
-    snapshot = snapshots.snapshot_of(loads, search_pages, details, load_id)
+    work = (work_dir or f"{snapshot_path.rstrip('/')}.work-{uuid.uuid4().hex}").rstrip("/")
+    store.write_table(listed_details(one, search_pages, details), f"{work}/responses")
+    responses = spark.read.schema(DETAILS).parquet(f"{work}/responses")
+    store.write_table(det.detail_rejects(responses), quarantine_path)
+    usable = det.usable_details(responses.select("fetch_seq", "load_id", "request_id", "body"))
+    snapshot = det.latest_per_id(usable, ("load_id", "id")).select(*VACANCY_FIELDS)
     return store.replace_table(spark, snapshot, snapshot_path, VACANCY)
 
 
