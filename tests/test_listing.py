@@ -120,6 +120,8 @@ def test_unknown_load_is_rejected_and_a_known_one_stored(spark, tmp_dir):
     assert rows_of(snap.select("id", "name")) == [(1, "a"), (2, "b"), (3, "new"), (6, "f")]
     rejects = spark.read.parquet(tmp_dir + "/q")
     assert rows_of(rejects.select("fetch_seq", "reason")) == [(5, "null"), (6, "undecodable"), (8, "null")]
+    first = rows_of(snap)
+    # A rerun replaces the stored snapshot with the same rows.
     again = pipelines.load_snapshot(spark, loads, pages, details, 1, tmp_dir + "/snap", tmp_dir + "/q",
                                     tmp_dir + "/work2")
-    assert rows_of(again) == rows_of(snap)
+    assert rows_of(again) == first
