@@ -518,3 +518,12 @@ def schedule_counts_by_keyword(spark: SparkSession, tables_dir: str) -> DataFram
 def experience_counts_by_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vacancies per experience level for each search keyword, over its most recent load."""
     return _label_counts_by_keyword(spark, tables_dir, "experience")
+
+
+def stream_skill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep skill demand current from the landed vacancies, then report its top 50 from the store."""
+    run = _stream_run(spark, "stream_skill_report")
+    vac = stream_sources.read_table_stream(spark, tables_dir, "vacancies")
+    stream_sources.run_until_caught_up(
+        stream_stats.start_skill_stat(spark, vac, run + "/stats", run + "/checkpoint"))
+    return pipelines.report_stored(spark, run + "/stats", store.SKILL_STAT_NAME)

@@ -74,4 +74,5 @@ JOB_REFERENCES = {
     "stream_experience_stat": "experience_counts",
     "stream_search_page_rejects": "search_page_rejects",
     "stream_listed_ids": "listed_ids",
+    "stream_skill_report": "skill_stat_report",
 }
