@@ -125,3 +125,19 @@ def test_unknown_load_is_rejected_and_a_known_one_stored(spark, tmp_dir):
     again = pipelines.load_snapshot(spark, loads, pages, details, 1, tmp_dir + "/snap", tmp_dir + "/q",
                                     tmp_dir + "/work2")
     assert rows_of(again) == first
+
+
+def test_small_load_summaries(spark):
+    from vacancyscope.plans import pipelines
+    loads, pages, details = small_load(spark)
+    kept = listing.kept_pages(loads, pages)
+    assert rows_of(listing.repeated_listings(kept)) == [(1, 3, 2, 2)]
+    assert rows_of(pipelines.listed_without_detail(loads, pages, details)) == [(1, 4), (1, 5), (2, 94)]
+    summary = {(r["load_id"], r["day"]): (r["pages_kept"], r["listed"], r["distinct_listed"])
+               for r in listing.load_day_summary(loads, kept).collect()}
+    assert len(summary) == 62
+    assert summary[(1, D(2024, 2, 29))] == (2, 3, 3)
+    assert summary[(1, D(2024, 3, 1))] == (1, 2, 2)
+    assert summary[(1, D(2024, 3, 30))] == (2, 2, 2)
+    assert summary[(2, D(2024, 3, 2))] == (1, 1, 1)
+    assert summary[(1, D(2024, 3, 15))] == (0, 0, 0)
