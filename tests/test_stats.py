@@ -110,3 +110,11 @@ def test_skill_mentions_positions_count_skipped_elements(spark):
 
 def test_skill_denominator_of_empty_table_is_zero(spark):
     assert stats.skill_denominator(vacancies_df(spark, [])).collect()[0][0] == 0
+
+
+def test_strict_all_stats_fail_on_unnamed_labels_and_pass_clean_input(spark):
+    bad = vacancies_df(spark, [{"id": 1, "experience": {"id": "e", "name": None}}])
+    with pytest.raises(Exception):
+        stats.all_stats(bad, strict=True).collect()
+    clean = small_vacancies(spark)
+    assert rows_of(stats.all_stats(clean, strict=True)) == rows_of(stats.all_stats(clean))

@@ -142,21 +142,31 @@ def skill_demand(vacancies: DataFrame, group_cols: Sequence[str] = (),
     return demand_from_tally(skill_tally(vacancies, group_cols, strict), group_cols)
 
 
-def all_stats(vacancies: DataFrame) -> DataFrame:
+def all_stats(vacancies: DataFrame, strict: bool = False) -> DataFrame:
     """All three statistics from one scan and one aggregation.
 
     Returns ``stat, keyword, count double`` with ``stat`` one of
-    ``skill``, ``schedule`` or ``experience``.
+    ``skill``, ``schedule`` or ``experience``.  ``strict=True`` fails the
+    job on a present label or skill element without a name.
     """
     def label(stat: str) -> Column:
-        return F.array(F.struct(F.lit(stat).alias("stat"), F.col(stat)["name"].alias("name")))
+        name = F.col(stat)["name"]
+        if strict:
+            name = F.when(F.col(stat).isNotNull(), F.coalesce(
+                name, F.raise_error(F.lit(f"{stat} present without a name")).cast("string")))
+        return F.array(F.struct(F.lit(stat).alias("stat"), name.alias("name")))
+
+    def skill_name(s: Column) -> Column:
+        if strict:
+            return F.coalesce(s["name"], F.raise_error(F.lit("skill element without a name")).cast("string"))
+        return s["name"]
 
     skill_marker = F.struct(F.lit("skill_base").alias("stat"), F.lit(None).cast("string").alias("name"))
     skills = F.when(
         F.col("key_skills").isNotNull(),
         F.concat(F.array(skill_marker),
                  F.transform("key_skills", lambda s: F.struct(F.lit("skill").alias("stat"),
-                                                              s["name"].alias("name")))))
+                                                              skill_name(s).alias("name")))))
     entries = F.concat(F.coalesce(skills, F.array().cast("array<struct<stat:string,name:string>>")),
                        label("schedule"), label("experience"))
     # ``stat`` comes back as an aggregate output so the branch filters below

@@ -66,7 +66,8 @@ STAT_TAGS = {"skill": store.SKILL_STAT_NAME, "schedule": store.SCHEDULE_STAT_NAM
              "experience": store.EXPERIENCE_STAT_NAME}
 
 
-def store_all_stats(spark: SparkSession, vacancies: DataFrame, stats_root: str) -> DataFrame:
+def store_all_stats(spark: SparkSession, vacancies: DataFrame, stats_root: str,
+                    strict: bool = False) -> DataFrame:
     """All three statistics from one read of ``vacancies``, each stored in its own table.
 
     The three tables are written by one job (one partition folder per
@@ -74,7 +75,7 @@ def store_all_stats(spark: SparkSession, vacancies: DataFrame, stats_root: str)
     ``stat`` one of ``skill``, ``schedule`` and ``experience``.
     """
     tag_to_name = F.create_map(*[F.lit(x) for kv in STAT_TAGS.items() for x in kv])
-    combined = stats.all_stats(vacancies).withColumn("stat", tag_to_name[F.col("stat")])
+    combined = stats.all_stats(vacancies, strict).withColumn("stat", tag_to_name[F.col("stat")])
     store.write_all_stats(spark, combined, stats_root)
     return stored_stats(spark, stats_root)
 
