@@ -141,3 +141,14 @@ def test_small_load_summaries(spark):
     assert summary[(1, D(2024, 3, 30))] == (2, 2, 2)
     assert summary[(2, D(2024, 3, 2))] == (1, 1, 1)
     assert summary[(1, D(2024, 3, 15))] == (0, 0, 0)
+
+
+def test_search_urls_cover_window_days_only(spark):
+    loads, pages, _ = small_load(spark)
+    urls = {(r["load_id"], r["day"], r["page"]): r["url"]
+            for r in listing.search_request_urls(loads, pages, "https://h").collect()}
+    assert (1, D(2024, 2, 28), 0) not in urls and (1, D(2024, 3, 31), 0) not in urls
+    assert len(urls) == 10
+    assert urls[(1, D(2024, 3, 30), 1)] == (
+        "https://h/vacancies?text=java&date_from=2024-03-30&date_to=2024-03-31&page=1&per_page=100")
+    assert urls[(2, D(2024, 3, 2), 0)].startswith("https://h/vacancies?text=sql&date_from=2024-03-02")
