@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyscope.llm import exact_dedup, secret_scan
+from vacancyscope.llm import exact_dedup, jaccard_join, line_quality, packing, secret_scan
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays for every text that is the same but for ASCII case."""
     return exact_dedup.mark_copies(read(spark, tables_dir, "documents"))
@@ -29,3 +36,29 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
                         *[F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in basic],
                         F.sha2(secret_scan.span_text(of(basic)), 256).alias("base_sha256"),
                         secret_scan.span_text(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as training sequences of at most 2048 tokens: one row per piece, with a checksum of its ids."""
+    pieces = packing.pack_documents(read(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """Whether a document is kept from training: a fifth of all, by the checksum of the id."""
+    return F.crc32(F.col(id_col).cast("string")) % 5 == 0
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, learned from the labelled documents that are not held out."""
+    docs = read(spark, tables_dir, "documents")
+    field = line_quality.train(docs, read(spark, tables_dir, "labels").filter(~held_out()))
+    return line_quality.score_documents(docs, field).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_lines", "n_good_lines")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near copies, and how many different texts are near copies of its own."""
+    return jaccard_join.similar_texts(read(spark, tables_dir, "documents"))
