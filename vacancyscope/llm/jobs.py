@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyscope.llm import exact_dedup, jaccard_join, line_quality, packing, secret_scan
+from vacancyscope.llm import exact_dedup, jaccard_join, license_scan, line_quality, packing, page_text, piece_encoding, secret_scan, vector_search
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -62,3 +62,42 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near copies, and how many different texts are near copies of its own."""
     return jaccard_join.similar_texts(read(spark, tables_dir, "documents"))
+
+
+def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or quotes; a notice counts when half of it is covered."""
+    found = license_scan.find_licenses(read(spark, tables_dir, "documents"))
+    quoted = F.filter("spans", lambda span: span["covered"] >= 0.5)
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start").alias("first_word"), F.array_max("places.start").alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", quoted["label"])).alias("labels"),
+        F.when(F.size("places") > 0, 1.0)
+        .otherwise(F.least(F.lit(1.0), F.coalesce(F.array_max("spans.covered"), F.lit(0.0)))).alias("score"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as sentence pieces, and the text that decoding them gives."""
+    vocabulary = piece_encoding.read_vocabulary(tokenizer_path("piece_bpe_32k.model"))
+    encoded = piece_encoding.encode_texts(read(spark, tables_dir, "documents"), vocabulary)
+    return piece_encoding.decode_ids(encoded, vocabulary).select("doc_id", F.size("ids").alias("n_ids"), "ids", "text")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest of all vectors for every fiftieth, by the inner product of their 256ths."""
+    vectors = read(spark, tables_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double"))))
+        .alias("embedding"))
+    found = vector_search.nearest_vectors(vectors.filter("vec_id % 50 = 0"), vectors)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(read(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"), "blocks")
