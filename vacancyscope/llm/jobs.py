@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyscope.llm import exact_dedup, jaccard_join, license_scan, line_quality, packing, page_text, piece_encoding, secret_scan, vector_search
+from vacancyscope.llm import exact_dedup, jaccard_join, license_scan, line_quality, packing, page_text, piece_encoding, repeated_spans, secret_scan, vector_search
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -101,3 +101,11 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.main_text(read(spark, tables_dir, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"), "blocks")
+
+
+def without_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that stand in more than one place."""
+    found = repeated_spans.repeated_spans(read(spark, tables_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"])
+    return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
