@@ -12,8 +12,8 @@ A name's estimate is the smallest of its ``depth`` cells.  It never
 undercounts, and with ``width = 8192`` and ``depth = 7`` it overcounts by
 more than 0.1% of all mentions with probability below one in a million per
 name (each row's expected excess is ``N / width``; Markov's bound per row
-is 0.12 and the rows are independent).  The sketch is looked up through a
-one-row map of its cells, whose size is fixed by ``depth * width`` (about
+is 0.12 and the rows are independent).  The sketch is looked up by position in
+one array of all its cells, whose size is fixed by ``depth * width`` (about
 57 thousand entries), so broadcasting it is bounded.
 
 The top-k report refines the sketch: every name whose estimate could still
@@ -86,14 +86,16 @@ def _sketch_tally(vacancies: DataFrame, depth: int, width: int) -> DataFrame:
 def _estimates(tally: DataFrame, depth: int, width: int) -> DataFrame:
     """``keyword, estimate, lists``: sketch estimates of mention counts per name."""
     lists = tally.where(F.col("kind") == 0).select(F.col("n").alias("lists"))
-    # At most depth * width cells, gathered into one bounded map.
-    table = (tally.where(F.col("kind") == 2)
-             .agg(F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("_cells")))
+    # Exactly depth * width cells in order, those without mentions too, as one bounded array.
+    unused = tally.sparkSession.range(depth * width).select(F.col("id").alias("cell"), F.lit(0).cast("long").alias("n"))
+    table = (tally.where(F.col("kind") == 2).select("cell", "n").union(unused)
+             .groupBy("cell").agg(F.sum("n").alias("n"))
+             .agg(F.array_sort(F.collect_list(F.struct("cell", "n")))["n"].alias("_cells")))
     # Referencing ``n`` keeps this branch's aggregation identical to the other
     # two, so all three read one shuffle of one scan.
     names = tally.where((F.col("kind") == 1) & (F.col("n") > 0)).select(F.col("name").alias("keyword"))
     estimate = F.array_min(F.transform(sketch_cells(F.col("keyword"), depth, width),
-                                       lambda c: F.element_at(F.col("_cells"), c)))
+                                       lambda c: F.get(F.col("_cells"), c.cast("int"))))
     return (names.crossJoin(F.broadcast(table)).crossJoin(F.broadcast(lists))
             .select("keyword", estimate.alias("estimate"), "lists"))
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LABEL_FIELDS = ("schedule", "experience")
@@ -119,16 +119,14 @@ def demand_from_tally(tally: DataFrame, group_cols: Sequence[str] = ()) -> DataF
     """Skill demand rows from a :func:`skill_tally` result.
 
     Globally the list count is one row, broadcast to the mention rows.  Per
-    group it is spread to the group's rows by a window over the tally, which
-    holds one row per distinct skill name of the group (not per mention), so
-    the tally is computed once and no join splits it into two plans.
+    group it is joined to the group's rows: one small row per group, so a group
+    with a large vocabulary is not gathered in one task.
     """
     if group_cols:
-        lists = F.max(F.when(F.col("base"), F.col("n"))).over(Window.partitionBy(*group_cols))
-        spread = tally.withColumn("_lists", lists)
-        return (spread.where(~F.col("base"))
-                .select(*group_cols, F.col("name").alias("keyword"),
-                        percent(F.col("n"), F.col("_lists")).alias("count")))
+        lists = tally.where(F.col("base")).select(*group_cols, F.col("n").alias("_lists"))
+        mentions = tally.where(~F.col("base")).select(*group_cols, F.col("name").alias("keyword"), "n")
+        return (mentions.join(lists, list(group_cols))
+                .select(*group_cols, "keyword", percent(F.col("n"), F.col("_lists")).alias("count")))
     base = tally.where(F.col("base")).select(F.col("n").alias("_lists"))
     mentions = tally.where(~F.col("base")).select(F.col("name").alias("keyword"), F.col("n").alias("_mentions"))
     # A global aggregate is exactly one row, so broadcasting it is bounded.

@@ -173,5 +173,7 @@ def fetch_keyword_month(spark: SparkSession, loads: DataFrame, search_service, d
     details = fetched.select(F.monotonically_increasing_id().alias("fetch_seq"), "load_id", "request_id",
                              F.current_timestamp().alias("fetched_at"), "body")
     store.write_table(det.detail_rejects(details), f"{work}/quarantine")
-    snaps = snapshots.load_snapshots(loads, pages, details).select(*VACANCY_FIELDS)
+    # A vacancy that several of the loads list is in the snapshot once.
+    found = snapshots.listed_usable_details(loads, pages, details)
+    snaps = det.latest_per_id(found, ("id",)).select(*VACANCY_FIELDS)
     return store.replace_table(spark, snaps, snapshot_path, VACANCY)

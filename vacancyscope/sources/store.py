@@ -10,12 +10,16 @@ single job when all three are computed at once.
 
 ``replace_table`` first writes the new version to a staging folder and only
 then overwrites the target from it: the old table survives any failure while
-the inputs are still being read.
+the inputs are still being read.  Staging folders have hidden names, so no
+reader takes them for tables, and are removed once the target is written.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +56,23 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path`` (lists files, reads no data)."""
     try:
         spark.read.schema("_probe int").parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new hidden folder beside ``path``; removed at the end unless something failed."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    folder = f"{parent}/_staging-{uuid.uuid4().hex}-{name.replace('=', '-')}"
+    yield folder
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
                   partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the table at ``path`` only after ``df`` has been fully written.
@@ -67,10 +83,11 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.Struc
     written directly.  Returns the stored table read back with ``schema``.
     """
     if table_exists(spark, path):
-        staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        write_table(df, staging, partition_by)
-        df = spark.read.schema(schema).parquet(staging)
-    write_table(df, path, partition_by)
+        with staging_folder(spark, path) as staging:
+            write_table(df, staging, partition_by)
+            write_table(spark.read.schema(schema).parquet(staging), path, partition_by)
+    else:
+        write_table(df, path, partition_by)
     return read_table(spark, path, schema)
 
 
@@ -100,13 +117,6 @@ def stat_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/stat={name}"
 
 
-STATS_TABLE = T.StructType([
-    T.StructField("keyword", T.StringType()),
-    T.StructField("count", T.DoubleType()),
-    T.StructField("stat", T.StringType()),
-])
-
-
 def write_all_stats(spark: SparkSession, combined: DataFrame, root: str) -> None:
     """Store ``stat, keyword, count double`` rows (``stat`` a statistic name) in one write.
 
@@ -121,9 +131,10 @@ def write_all_stats(spark: SparkSession, combined: DataFrame, root: str) -> None
 
 
 def read_all_stats(spark: SparkSession, root: str) -> DataFrame:
-    """All stored statistics as ``stat, keyword, count double`` in one read."""
-    return (spark.read.schema(STATS_TABLE).parquet(root)
-            .select("stat", "keyword", F.col("count").cast("double").alias("count")))
+    """All stored statistics as ``stat, keyword, count double``, however each was stored."""
+    stored = [read_stat(spark, root, name).select(F.lit(name).alias("stat"), "keyword", F.col("count").cast("double").alias("count"))
+              for name in STAT_SCHEMAS if table_exists(spark, stat_path(root, name))]
+    return reduce(DataFrame.union, stored) if stored else spark.createDataFrame([], "stat string, keyword string, count double")
 
 
 def write_stat(df: DataFrame, root: str, name: str) -> None:

@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 STORE_CONF = "vacancyscope.store.dir"
+RUN_CONF = "vacancyscope.store.run"
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -35,7 +36,7 @@ def _is_local(spark: SparkSession) -> bool:
         master = spark.sparkContext.master
     except Exception:
         master = spark.conf.get("spark.master", None) or ""
-    return master.startswith("local")
+    return master == "local" or master.startswith("local[")
 
 
 def store_root(spark: SparkSession) -> str:
@@ -60,8 +61,14 @@ def store_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run has used, for one run of ``job``."""
-    return f"{store_root(spark)}/{job}/run-{uuid.uuid4().hex}"
+    """The folder for one run of ``job``.
+
+    By default no earlier run has used it.  With ``vacancyscope.store.run`` set,
+    runs of that name share it: a job then replaces the tables it stored before,
+    and a stream resumes from its checkpoint.
+    """
+    run = spark.conf.get(RUN_CONF, None) or f"run-{uuid.uuid4().hex}"
+    return f"{store_root(spark)}/{job}/{run}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
