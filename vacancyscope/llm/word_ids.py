@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import re
+import struct
 from collections.abc import Callable, Iterable
 
-import numpy as np
-
 
 class WordIds(dict):
     """Remembers the packed ids of words; joined, they are the ids of a text.
@@ -16,7 +14,7 @@ class WordIds(dict):
     worker's memory stays bounded whatever it reads.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = 1_000_000):
         super().__init__()
         self.encode = encode
         self.limit = limit
@@ -28,13 +26,10 @@ class WordIds(dict):
             self.clear()
             new = list(set().union(*texts))
         if new:
-            self.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode(new))))
+            self.update(zip(new, (struct.pack(f"<{len(ids)}I", *ids) for ids in self.encode(new))))
         return [b"".join(map(self.__getitem__, words)) for words in texts]
 
 
-_BREAKS = re.compile("[ \n]+")
-
-
 def split_words(text: str) -> list[str]:
-    """The stretches of ``text`` between spaces and line feeds."""
-    return [word for word in _BREAKS.split(text) if word]
+    """The stretches of ``text`` between single spaces and line feeds; some may be empty."""
+    return text.replace("\n", " ").split(" ")
