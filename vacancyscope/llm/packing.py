@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame
 
 from vacancyscope.llm.word_ids import WordIds, split_words
 
+#: Stands between words that are encoded together; a word that holds it is encoded alone.
+_MARK = "\0"
+
 
 class Packer:
     """Places items into windows of ``size`` tokens by the sum-of-squares rule.
@@ -96,7 +99,25 @@ def _word_ids(tokenizer_json: str) -> WordIds:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    return WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    [mark] = encode([_MARK])[0]
+
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        # One call for many words costs half as much as one for each; the mark's
+        # id tells where a word ends.
+        for at in range(0, len(words), 256):
+            group = words[at:at + 256]
+            plain = [word for word in group if _MARK not in word]
+            ids = encode([f" {_MARK} ".join([*plain, ""])])[0]
+            packed, ends = ids.tobytes(), (4 * np.flatnonzero(ids == mark)).tolist()
+            found = (packed[first:last] for first, last in zip([0, *(end + 4 for end in ends)], ends))
+            for word in group:
+                yield next(found) if _MARK not in word else encode([word])[0].tobytes()
+
+    return WordIds(encode_words)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1, id_col: str = "doc_id",
@@ -104,8 +125,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
     """Tokenise every document and pack all tokens into sequences of at most ``size``.
 
     ``tokenizer_file`` is a tokenizer in JSON form whose pre-tokenizer splits at
-    white space; it is read on the driver and sent to the tasks. ``size`` is a
-    power of two. Returns one row per piece of a document: ``id_col``, ``start``
+    white space and that has one token for a NUL character; it is read on the
+    driver and sent to the tasks. ``size`` is a power of two. Returns one row per
+    piece of a document: ``id_col``, ``start``
     (tokens of the document before it), ``length``, ``ids`` (little-endian
     unsigned 32-bit token ids), ``doc_tokens``, ``sequence_id`` and ``offset``
     (tokens of the sequence before it). Sequences are full or a power of two

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vacancyscope.llm.word_ids import WordIds
+from vacancyscope.llm.word_ids import WordIds, pack_ids
 
 SPACE = "▁"
 
@@ -61,7 +61,6 @@ class Transducer:
         rows = [(piece, rank, i) for i, (piece, rank) in enumerate(zip(vocabulary.pieces, vocabulary.ranks)) if rank >= 0]
         self.ids = {piece: i for piece, _, i in rows}
         self.ranks = {piece: rank for piece, rank, _ in rows if len(piece) > 1}
-        self.longest = max(map(len, self.ids), default=1)
         self.byte_ids = vocabulary.byte_ids
         #: The two pieces whose merge makes a piece, found from the earliest merges up.
         self.halves: dict[str, tuple[str, str]] = {}
@@ -72,6 +71,9 @@ class Transducer:
                 if self._made(left) and self._made(right) and self._stands(left, right, self.ranks[piece]):
                     self.halves[piece] = left, right
                     break
+        #: What pieces end with, and whether that is a piece itself.
+        self.endings = {piece[cut:]: False for piece in self.halves for cut in range(len(piece))}
+        self.endings.update(dict.fromkeys(self.halves, True))
         merged = {c for piece in self.ranks for c in piece}
         alone = "" if "\n" in merged else "\n"
         inner = any(SPACE in piece.lstrip(SPACE) for piece in self.ranks)
@@ -109,11 +111,14 @@ class Transducer:
         """The ids on the shortest path through ``word``, a stretch that ``words`` matches."""
         last: list[str] = [""]
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+            # Just one piece can come last on the path to ``end``.
+            piece, start = word[end - 1], end - 1
+            while start and not self.stands(last[start], piece):
+                start -= 1
+                while not self.endings[word[start:end]]:
+                    start -= 1
                 piece = word[start:end]
-                if (end - start == 1 or piece in self.halves) and (not start or self.stands(last[start], piece)):
-                    last.append(piece)
-                    break
+            last.append(piece)
         pieces, end = [], len(word)
         while end:
             pieces.append(last[end])
@@ -136,7 +141,7 @@ class Transducer:
 @functools.lru_cache(maxsize=1)
 def _compiled(vocabulary: Vocabulary) -> tuple[Transducer, WordIds]:
     transducer = Transducer(vocabulary)
-    return transducer, WordIds(lambda words: map(transducer.encode_word, words))
+    return transducer, WordIds(lambda words: map(pack_ids, map(transducer.encode_word, words)))
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -6,15 +6,20 @@ import struct
 from collections.abc import Callable, Iterable
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Remembers the packed ids of words; joined, they are the ids of a text.
 
-    ``encode`` takes a list of distinct words and returns their id lists. The
+    ``encode`` takes a list of distinct words and returns the packed ids of each. The
     memory holds at most ``limit`` words and starts afresh when it is full, so a
     worker's memory stays bounded whatever it reads.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 1_000_000):
         super().__init__()
         self.encode = encode
         self.limit = limit
@@ -26,7 +31,7 @@ class WordIds(dict):
             self.clear()
             new = list(set().union(*texts))
         if new:
-            self.update(zip(new, (struct.pack(f"<{len(ids)}I", *ids) for ids in self.encode(new))))
+            self.update(zip(new, self.encode(new)))
         return [b"".join(map(self.__getitem__, words)) for words in texts]
 
 
