@@ -72,9 +72,8 @@ def test_listed_ids_stream_handles_late_and_repeated_pages(spark, source, tmp_di
     folder, out = source
     loads = tables.read_loads(spark, folder)
     _run_twice(spark, out, ["search_pages"],
-               lambda s: ingest.start_listed_ids(loads, s["search_pages"], tmp_dir + "/listed",
-                                                 tmp_dir + "/cp"), tmp_dir, _pattern)
-    got = spark.read.schema(ingest.LISTED_SCHEMA).parquet(tmp_dir + "/listed")
+               lambda s: ingest.start_listed_ids(s["search_pages"], tmp_dir + "/listed", tmp_dir + "/cp"), tmp_dir, _pattern)
+    got = ingest.read_listed_ids(spark, tmp_dir + "/listed", loads)
     expected = listing.listed_ids(listing.kept_pages(loads, tables.read_search_pages(spark, folder)))
     assert rows_of(got) == rows_of(expected)
 
@@ -101,13 +100,29 @@ def test_snapshot_stream_equals_batch_snapshots(spark, source, tmp_dir):
     folder, out = source
     loads = tables.read_loads(spark, folder)
     def start(s):
-        queries = ingest.start_load_snapshots(spark, loads, s["search_pages"], s["details"],
+        queries = ingest.start_load_snapshots(spark, s["search_pages"], s["details"],
                                               tmp_dir + "/work", tmp_dir + "/snap")
         for q in queries[:-1]:
             sources.run_until_caught_up(q)
         return queries[-1]
     _run_twice(spark, out, ["search_pages", "details"], start, tmp_dir, _pattern)
-    got = ingest.read_snapshots(spark, tmp_dir + "/snap")
+    got = ingest.read_snapshots(spark, tmp_dir + "/snap", ingest.read_listed_ids(spark, tmp_dir + "/work/listed", loads))
     expected = snapshots.load_snapshots(loads, tables.read_search_pages(spark, folder),
                                         tables.read_details(spark, folder))
     assert rows_of(got) == rows_of(expected)
+
+
+def test_pages_of_a_load_that_is_registered_later_are_kept(spark, source, tmp_dir, monkeypatch):
+    from vacancyscope.plans import jobs
+
+    folder, _ = source
+    run, tables_dir = tmp_dir + "/run", tmp_dir + "/tables"
+    monkeypatch.setattr(jobs, "_stream_run", lambda spark, name: f"{run}/{name}")
+    loads = tables.read_loads(spark, folder)
+    for name in ("search_pages", "details"):
+        tables.read_table(spark, folder, name).write.parquet(f"{tables_dir}/{name}.parquet")
+    loads.limit(0).write.parquet(f"{tables_dir}/loads.parquet")
+    assert jobs.stream_load_snapshots(spark, tables_dir).count() == 0
+    loads.write.mode("overwrite").parquet(f"{tables_dir}/loads.parquet")
+    expected = snapshots.load_snapshots(loads, tables.read_search_pages(spark, folder), tables.read_details(spark, folder))
+    assert rows_of(jobs.stream_load_snapshots(spark, tables_dir)) == rows_of(expected)

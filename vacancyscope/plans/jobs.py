@@ -456,8 +456,8 @@ def stream_listed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     loads = tables.read_loads(spark, tables_dir)
     pages = stream_sources.read_table_stream(spark, tables_dir, "search_pages")
     stream_sources.run_until_caught_up(
-        stream_ingest.start_listed_ids(loads, pages, run + "/listed", run + "/checkpoint"))
-    return spark.read.schema(stream_ingest.LISTED_SCHEMA).parquet(run + "/listed")
+        stream_ingest.start_listed_ids(pages, run + "/listed", run + "/checkpoint"))
+    return stream_ingest.read_listed_ids(spark, run + "/listed", loads)
 
 
 def stream_detail_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -475,10 +475,10 @@ def stream_load_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     loads = tables.read_loads(spark, tables_dir)
     pages = stream_sources.read_table_stream(spark, tables_dir, "search_pages")
     details = stream_sources.read_table_stream(spark, tables_dir, "details")
-    for query in stream_ingest.start_load_snapshots(spark, loads, pages, details, run + "/work",
-                                                    run + "/snapshots"):
+    for query in stream_ingest.start_load_snapshots(spark, pages, details, run + "/work", run + "/snapshots"):
         stream_sources.run_until_caught_up(query)
-    return stream_ingest.read_snapshots(spark, run + "/snapshots")
+    listed = stream_ingest.read_listed_ids(spark, run + "/work/listed", loads)
+    return stream_ingest.read_snapshots(spark, run + "/snapshots", listed)
 
 
 # --- imputation -----------------------------------------------------------------------------
