@@ -25,6 +25,8 @@ from vacancyscope.llm.word_ids import WordIds, split_words
 
 #: Stands between words that are encoded together; a word that holds it is encoded alone.
 _MARK = "\0"
+#: Words that are encoded together.
+_TOGETHER = 32
 
 
 class Packer:
@@ -106,10 +108,10 @@ def _word_ids(tokenizer_json: str) -> WordIds:
     [mark] = encode([_MARK])[0]
 
     def encode_words(words: list[str]) -> Iterator[bytes]:
-        # One call for many words costs half as much as one for each; the mark's
-        # id tells where a word ends.
-        for at in range(0, len(words), 256):
-            group = words[at:at + 256]
+        # A text of a few words costs less than one for each, and less a word than
+        # a long text; the mark's id tells where a word ends.
+        for at in range(0, len(words), _TOGETHER):
+            group = words[at:at + _TOGETHER]
             plain = [word for word in group if _MARK not in word]
             ids = encode([f" {_MARK} ".join([*plain, ""])])[0]
             packed, ends = ids.tobytes(), (4 * np.flatnonzero(ids == mark)).tolist()

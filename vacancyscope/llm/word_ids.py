@@ -11,7 +11,7 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class WordIds(dict):
+class WordIds:
     """Remembers the packed ids of words; joined, they are the ids of a text.
 
     ``encode`` takes a list of distinct words and returns the packed ids of each. The
@@ -20,19 +20,21 @@ class WordIds(dict):
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 1_000_000):
-        super().__init__()
         self.encode = encode
         self.limit = limit
+        # A plain dict of strings is passed over by garbage collection; one of a subclass is not.
+        self.known: dict[str, bytes] = {}
 
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, given as its words."""
-        new = [word for word in set().union(*texts) if word not in self]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            new = list(set().union(*texts))
+        words = set().union(*texts)
+        new = list(words.difference(self.known))
+        if len(self.known) + len(new) > self.limit:
+            self.known.clear()
+            new = list(words)
         if new:
-            self.update(zip(new, self.encode(new)))
-        return [b"".join(map(self.__getitem__, words)) for words in texts]
+            self.known.update(zip(new, self.encode(new)))
+        return [b"".join(map(self.known.__getitem__, text)) for text in texts]
 
 
 def split_words(text: str) -> list[str]:
