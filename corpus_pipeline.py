@@ -6,6 +6,8 @@ folder and read again, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pieces that all stages make of the folder's documents."""
     docs = jobs.read(spark, tables_dir, "documents")
-    folder = workspace.new_run_dir(spark, "corpus")
+    folder = f"{workspace.new_run_dir(spark, 'corpus')}/{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, tables_dir).write.parquet(path)
