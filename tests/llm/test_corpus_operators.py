@@ -194,3 +194,17 @@ def test_article_text_without_what_stands_beside_it(spark):
     found = {r.page_id: r.text for r in page_text.main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {1: "Head & line\nOne bold word\nTwo lines", 2: "Head & line\nThree", 3: "", 4: "", 5: "plain <text>"}
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='home right-sidebar'><nav>Menu</nav><div><p>{}</p></div></body>",
+    "<body><article class='post has-sidebar'><p>{}</p></article><div class='sidebar'>Links</div></body>",
+    "<body><div class='page sidebar'><article><p>{}</p></article><div class='related'><article>Card</article></div></div></body>",
+    "<body><form id='page'><nav>Menu</nav><select><option>Pick</select><div><p>{}</p></div><button>Go</button></form></body>",
+    "<body><form><main><p>{}</p></main></form><form>Your name <input></form></body>",
+    "<body><div class='banner'><h1>{}</h1></div></body>",
+    "<head><title>Title</title><body><p>{}</p>",
+])
+def test_elements_around_the_article_are_not_aside(page):
+    html = page.format(PROSE)
+    assert page_text.extract(html, page_text.article_element(page_text.page_wrapper(html))) == [PROSE]

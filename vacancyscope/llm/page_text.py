@@ -36,15 +36,21 @@ ASIDE_TAGS = frozenset("head nav header footer aside form dialog menu title".spl
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|"
                          r"header|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|"
                          r"signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Layout classes such as has-sidebar say what stands near an element, not what it is.
+_NEAR = re.compile(r"\b(?:has|with|no)-[\w-]+", re.I)
+#: Elements that hold a page or its article, whatever their names say.
+_HOLDERS = frozenset("html body main article".split())
+_IN_HEAD = frozenset("base link meta title".split())
+_ARTICLE_NAMES = re.compile(r"\.(?:article|main|post|entry)-?(?:body|content|text)?\b")
 #: A paragraph's end tag may be missing: these tags end it.
 _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav "
                             "ol p pre section table ul".split())
 
 
-def _elements(page: str) -> Iterator[tuple[str, str, bool]]:
+def _parts(page: str) -> Iterator[tuple[str, str, bool]]:
     """(kind, value, aside): "open" and "close" with an element's name, "text" with its characters.
 
-    Inline tags are left out, or give a space where they break the line. Scripts,
+    ``aside`` goes by the element's own tag and names alone. Inline tags are left out, or give a space where they break the line. Scripts,
     styles and comments are left out whole. Missing end tags are supplied.
     """
     stack: list[tuple[str, str]] = []
@@ -70,9 +76,11 @@ def _elements(page: str) -> Iterator[tuple[str, str, bool]]:
             continue
         if tag in _ENDS_PARAGRAPH and stack and stack[-1][0] == "p" or tag in ("li", "tr", "td") and stack and stack[-1][0] == tag:
             yield from close(1)
+        if stack and stack[-1][0] == "head" and tag not in _IN_HEAD:
+            yield from close(1)
         names = " ".join("".join(found) for found in _NAMES.findall(token[4] or ""))
         label = ".".join([tag, *re.sub(r"\d+", "0", names).split()])
-        yield "open", label, tag in ASIDE_TAGS or bool(ASIDE_NAMES.search(names))
+        yield "open", label, tag in ASIDE_TAGS or tag not in _HOLDERS and bool(ASIDE_NAMES.search(_NEAR.sub("", names)))
         if tag in VOID:
             yield "close", label, False
         else:
@@ -82,6 +90,45 @@ def _elements(page: str) -> Iterator[tuple[str, str, bool]]:
     yield from close(len(stack))
 
 
+def _elements(page: str) -> list[tuple[str, str, bool]]:
+    """The parts of a page, where no element around the article counts as aside.
+
+    The article is the ``article`` and the ``main`` element with the most text.
+    On a page with neither, it is inside an element that holds most of the text
+    and is a form, or has a main heading or an element named as an article.
+    """
+    parts = list(_parts(page))
+    stack: list[tuple[int, int]] = []
+    asides: list[tuple[int, int, int]] = []
+    largest: dict[str, tuple[int, int]] = {}
+    signs: list[int] = []
+    total = 0
+    for at, (kind, value, _) in enumerate(parts):
+        if kind == "text":
+            total += len(value.strip())
+        elif kind == "open":
+            stack.append((at, total))
+        else:
+            start, before = stack.pop()
+            tag = value.split(".", 1)[0]
+            if parts[start][2]:
+                asides.append((start, at, total - before))
+            elif tag in ("article", "main"):
+                largest[tag] = max(largest.get(tag, (0, 0)), (total - before, start))
+            elif tag == "h1" or _ARTICLE_NAMES.search(value):
+                signs.append(start)
+    articles = [start for size, start in largest.values() if size]
+    for start, end, size in asides:
+        value = parts[start][1]
+        if articles:
+            around = any(start < article < end for article in articles)
+        else:
+            around = 2 * size > total and (value.split(".", 1)[0] == "form" or any(start < sign < end for sign in signs))
+        if around:
+            parts[start] = "open", value, False
+    return parts
+
+
 def _folded(tokens: list[str]) -> list[str]:
     """Tokens with each group that repeats side by side as one, marked with +."""
     out: list[str] = []
@@ -154,7 +201,7 @@ def article_element(wrapper: list[str]) -> str:
             total += weight
             for element in set(stack):
                 slots[element] = slots.get(element, 0) + weight
-    named = [e for e in slots if re.match(r"article\b|main\b", e) or re.search(r"\.(?:article|main|post|entry)-?(?:body|content|text)?\b", e)]
+    named = [e for e in slots if re.match(r"article\b|main\b", e) or _ARTICLE_NAMES.search(e)]
     if named:
         return max(named, key=lambda e: (slots[e], -depth[e]))
     holders = [e for e, n in slots.items() if 2 * n > total and e.split(".")[0] not in ("p", "li", "td", "h1", "h2", "h3")]
