@@ -73,13 +73,24 @@ def test_similar_texts_match_brute_force(spark, odd):
         texts.append(" ".join(words))
     sets = {t: set(shingles(t.split()).tolist()) for t in texts}
     links = {t: sum(1 for u in sets if u != t and len(sets[t] & sets[u]) >= 0.8 * len(sets[t] | sets[u]) - 1e-9) for t in sets}
-    found = jaccard_join.similar_texts(documents(spark, *texts), recall=0.99999, block=16).collect()
+    found = jaccard_join.similar_texts(documents(spark, *texts), block=16).collect()
     assert {texts[r.doc_id - 1]: r.n_links for r in found} == links
     rows = {r.doc_id: r for r in jaccard_join.similar_texts(odd).collect()}
     assert rows[None].class_id is None and rows[2].class_id == rows[3].class_id == 1 and rows[4].class_id == 4
     assert jaccard_join.similar_texts(odd.limit(0)).count() == 0
 
 
+def test_no_pair_at_the_threshold_is_missed(spark):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(600):
+        # 100 runs of five words, and the first 80 of them alone.
+        words = [str(rng.getrandbits(60)) for _ in range(104)]
+        texts += [" ".join(words), " ".join(words[:84])]
+    found = {r.doc_id: (r.class_id, r.n_links) for r in jaccard_join.similar_texts(documents(spark, *texts)).collect()}
+    assert found == {i: (i - (i + 1) % 2, 1) for i in range(1, 1201)}
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd):
     import sentencepiece
 

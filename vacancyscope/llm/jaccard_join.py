@@ -102,7 +102,7 @@ def _linked(bucket: int, rows: list[tuple], threshold: float) -> Iterator[tuple[
     return ((int(n), int(k), int(r)) for n, k, r in zip(nodes, links, roots) if k)
 
 
-def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, width: int = 5, block: int = 1024,
+def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999999, width: int = 5, block: int = 1024,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: its class of similar texts and how many texts are similar to its own.
 
