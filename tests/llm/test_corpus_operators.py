@@ -218,4 +218,21 @@ def test_article_text_without_what_stands_beside_it(spark):
 ])
 def test_elements_around_the_article_are_not_aside(page):
     html = page.format(PROSE)
-    assert page_text.extract(html, page_text.article_element(page_text.page_wrapper(html))) == [PROSE]
+    wrapper = page_text.with_slots(page_text.page_wrapper(html), set())
+    assert page_text.extract(html, page_text.article_element(wrapper)) == [PROSE]
+
+
+def test_texts_that_a_host_repeats_on_every_page_are_left_out(spark):
+    rng = random.Random(4)
+    rows, want = [], {}
+    for i in range(40):
+        host = "few" if i < 2 else "many"
+        blocks = [f"Text {i} {n} of its own" for n in range(rng.randint(1, 9))]
+        want[i] = "\n".join(blocks) if host == "many" else None
+        blocks.insert(rng.randint(0, len(blocks)), "Read our <b>other</b> offers")
+        want[i] = want[i] or "\n".join(blocks).replace("<b>", "").replace("</b>", "")
+        rows.append((i, f"http://{host}.org/{i}", "<body><div class='text'><p>" + "</p><p>".join(blocks) + "</p></div><div>All prices in euros</div></body>"))
+    rows.append((40, "http://many.org/empty", None))
+    found = {r.page_id: r.text for r in page_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == want | {40: ""}

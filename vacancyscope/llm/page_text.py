@@ -1,11 +1,12 @@
 """The main text of web pages, by wrappers inferred from the pages of each host.
 
-A page is a stream of tags and texts. Neighbouring repeats of a group of tokens
-fold into one repeated group. The streams of a host's pages are then aligned one
-after another: what both have stays, texts that differ become slots, and tokens
-that only one has become optional. The result is a union-free regular
+A page is a stream of tags and texts. The streams of a host's pages are aligned
+one after another: what both have stays, texts that differ become slots, and
+tokens that only one has become optional. Neighbouring repeats of a group of
+tokens fold into one repeated group. The result is a union-free regular
 expression, the host's wrapper. Its elements are ranked by the slots inside, and
-the text of each page is read from the element that holds the article.
+the text of each page is read from the element that holds the article, without
+the texts that the wrapper shows to be the same on all pages.
 
 Wrappers are folded together within each task and then per host, so every page
 counts and a host with a third of all pages still sends one row per task.
@@ -15,10 +16,12 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ _TOKEN = re.compile(
     r"|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _SPACE = re.compile(r"\s+")
+#: Fewer different pages of a host do not tell its fixed texts from an article that it holds twice.
+LEAST_PAGES = 3
 #: Tags that stand inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -129,53 +134,100 @@ def _elements(page: str) -> list[tuple[str, str, bool]]:
     return parts
 
 
+def _text(pieces: list[str]) -> str:
+    """A block's text with character references decoded and white space as one space."""
+    return _SPACE.sub(" ", html.unescape("".join(pieces))).strip()
+
+
+def _fixed(text: str) -> str:
+    """The token of a text that has been the same on all pages so far."""
+    return "#" + xxhash.xxh3_64_hexdigest(text.encode("utf-8", "replace"))
+
+
 def _folded(tokens: list[str]) -> list[str]:
     """Tokens with each group that repeats side by side as one, marked with +."""
     out: list[str] = []
+    plain: list[str] = []
     for token in tokens:
         out.append(token)
+        plain.append(token.rstrip("+?"))
         for width in range(1, min(12, len(out) // 2) + 1):
-            if [t.rstrip("+") for t in out[-2 * width:-width]] == [t.rstrip("+") for t in out[-width:]]:
-                del out[-width:]
-                out[-width:] = [t.rstrip("+") + "+" for t in out[-width:]]
+            if plain[-1] == plain[-1 - width] and plain[-2 * width:-width] == plain[-width:]:
+                del out[-2 * width:], plain[-width:]
+                out += [t + "+" for t in plain[-width:]]
                 break
     return out
 
 
 def page_wrapper(page: str) -> list[str]:
-    """One page as a wrapper: ``<name``, ``>name`` and ``#`` for text, marked + if repeated.
+    """One page as a wrapper: ``<name``, ``>name`` and ``#`` with a hash for each text.
 
     Elements beside the article are one token each, with nothing inside.
     """
-    tokens, skipped = [], 0
-    for kind, value, aside in _elements(page):
+    tokens: list[str] = []
+    pieces: list[str] = []
+    skipped = 0
+    for kind, value, aside in [*_elements(page), ("end", "", False)]:
         if skipped:
             skipped += {"open": 1, "close": -1}.get(kind, 0)
-        elif kind == "open" and aside:
-            tokens.append(f"!{value}")
-            skipped = 1
         elif kind == "text":
-            if not value.isspace() and tokens[-1:] != ["#"]:
-                tokens.append("#")
+            pieces.append(value)
         else:
-            tokens.append(("<" if kind == "open" else ">") + value)
-    return _folded(tokens)
+            text = _text(pieces)
+            pieces.clear()
+            if text:
+                tokens.append(_fixed(text))
+            if kind == "open" and aside:
+                tokens.append(f"!{value}")
+                skipped = 1
+            elif kind != "end":
+                tokens.append(("<" if kind == "open" else ">") + value)
+    return tokens
+
+
+def fixed_texts(wrapper: list[str]) -> set[str]:
+    """The tokens of the texts that all pages of the wrapper have."""
+    return {token.rstrip("+?") for token in wrapper if token[0] == "#"} - {"#"}
+
+
+def with_slots(wrapper: list[str], fixed: set[str]) -> list[str]:
+    """The wrapper with a slot ``#`` for every text that is not ``fixed``, and repeated groups folded."""
+    return _folded([token if token[0] != "#" or token.rstrip("+?") in fixed else "#" + token[len(token.rstrip("+?")):]
+                    for token in wrapper])
 
 
 def align(one: list[str], other: list[str]) -> list[str]:
-    """The wrapper of all pages that either wrapper describes; tokens of only one side get a ``?``."""
+    """The wrapper of all pages that either wrapper describes; tokens of only one side get a ``?``.
+
+    Texts that both have are matched first, in order, then what stands between them.
+    """
+    fixed = fixed_texts(one) & fixed_texts(other)
+    one, other = with_slots(one, fixed), with_slots(other, fixed)
     if one == other:
         return one
     plain = [[token.rstrip("+?") for token in side] for side in (one, other)]
-    out = []
-    for what, a, b, c, d in SequenceMatcher(None, *plain, autojunk=False).get_opcodes():
-        if what == "equal":
-            for left, right in zip(one[a:b], other[c:d]):
-                marks = "+" * ("+" in left[-2:] or "+" in right[-2:]) + "?" * (left[-1] == "?" or right[-1] == "?")
-                out.append(left.rstrip("+?") + marks)
-        else:
-            out += [token.rstrip("?") + "?" for token in one[a:b] + other[c:d]]
-    return _folded(out) if len(out) > 4 * max(len(one), len(other)) else out
+    places = [[i for i, token in enumerate(side) if token in fixed] for side in plain]
+    texts = SequenceMatcher(None, *([side[i] for i in at] for side, at in zip(plain, places)), autojunk=False)
+    anchors = [(places[0][a + i], places[1][b + i]) for a, b, size in texts.get_matching_blocks() for i in range(size)]
+    out: list[str] = []
+
+    def both(left: str, right: str) -> None:
+        marks = "+" * ("+" in left[-2:] or "+" in right[-2:]) + "?" * (left[-1] == "?" or right[-1] == "?")
+        out.append(left.rstrip("+?") + marks)
+
+    start, begin = 0, 0
+    for stop, end in [*anchors, (len(one), len(other))]:
+        for what, a, b, c, d in SequenceMatcher(None, plain[0][start:stop], plain[1][begin:end], autojunk=False).get_opcodes():
+            left, right = one[start + a:start + b], other[begin + c:begin + d]
+            if what == "equal":
+                for pair in zip(left, right):
+                    both(*pair)
+            else:
+                out += [("#" if token[0] == "#" else token.rstrip("?")) + "?" for token in left + right]
+        if stop < len(one):
+            both(one[stop], other[end])
+        start, begin = stop + 1, end + 1
+    return _folded(out)
 
 
 def article_element(wrapper: list[str]) -> str:
@@ -196,7 +248,7 @@ def article_element(wrapper: list[str]) -> str:
         elif token[0] == ">":
             if name in stack:
                 del stack[len(stack) - 1 - stack[::-1].index(name):]
-        elif token[0] == "#":
+        elif token.rstrip("+?") == "#":
             weight = 5 if "+" in token[-2:] else 1
             total += weight
             for element in set(stack):
@@ -208,9 +260,11 @@ def article_element(wrapper: list[str]) -> str:
     return max(holders, key=lambda e: (depth[e], e), default="")
 
 
-def extract(page: str, element: str) -> list[str]:
+def extract(page: str, element: str, fixed: Collection[str] = ()) -> list[str]:
     """The text blocks inside ``element``, in page order; of the whole page if it has no such element.
 
+    Blocks whose token is in ``fixed`` are left out.
+
     Character references are decoded and white space inside a block is one
     space. Elements beside the article are left out wherever they stand.
     """
@@ -221,9 +275,9 @@ def extract(page: str, element: str) -> list[str]:
     seen = False
 
     def end_block() -> None:
-        text = _SPACE.sub(" ", html.unescape("".join(blocks))).strip()
+        text = _text(blocks)
         blocks.clear()
-        if text:
+        if text and not (fixed and _fixed(text) in fixed):
             everything.append(text)
             if depth:
                 inside.append(text)
@@ -249,49 +303,87 @@ def _host(url) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+class _Host:
+    """The wrapper of the pages of one host that were read so far."""
+
+    def __init__(self) -> None:
+        self.wrapper: list[str] = []
+        self.fixed: set[str] = set()
+        self.forms: set[int] = set()
+        #: Hashes of different pages, as many as are needed.
+        self.pages: set[str] = set()
+
+    def add(self, wrapper: list[str], pages: Collection[str]) -> None:
+        if len(self.pages) < LEAST_PAGES:
+            self.pages.update(pages)
+        if not self.wrapper:
+            self.wrapper, self.fixed = wrapper, fixed_texts(wrapper)
+            return
+        # A form that was aligned before has all texts still fixed, and changes nothing.
+        form = hash(tuple(with_slots(wrapper, self.fixed)))
+        if form not in self.forms:
+            self.forms.add(form)
+            self.wrapper = align(self.wrapper, wrapper)
+            self.fixed = fixed_texts(self.wrapper)
+
+
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host``, its ``wrapper`` and the ``element`` that holds the article, from all of the host's pages."""
+    """``host``, its ``wrapper``, the ``element`` that holds the article and the ``fixed`` texts, from all of the host's pages.
+
+    Pages without text say nothing about the others and are passed over. A host
+    with fewer than ``LEAST_PAGES`` different pages has no fixed texts.
+    """
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, list[str]] = {}
+        found: dict[str, _Host] = defaultdict(_Host)
         for batch in batches:
             for host, page in zip(*(column.to_pylist() for column in batch.columns)):
                 wrapper = page_wrapper(page or "")
-                found[host] = align(found[host], wrapper) if host in found else wrapper
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.list_(pa.string()))],
-                                         ["host", "wrapper"])
+                texts = "".join(token for token in wrapper if token[0] == "#")
+                if texts:
+                    found[host].add(wrapper, [_fixed(texts)])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(found), pa.string()), *(pa.array(column, pa.list_(pa.string())) for column in (
+                [host.wrapper for host in found.values()], [sorted(host.pages) for host in found.values()]))],
+            ["host", "wrapper", "pages"])
 
     def merged(group: pa.Table) -> pa.Table:
-        wrapper: list[str] = []
-        for other in sorted(group["wrapper"].to_pylist()):
-            wrapper = align(wrapper, other) if wrapper else other
+        host = _Host()
+        for wrapper, its_pages in sorted(zip(group["wrapper"].to_pylist(), group["pages"].to_pylist())):
+            host.add(wrapper, its_pages)
+        fixed = host.fixed if len(host.pages) >= LEAST_PAGES else set()
+        wrapper = with_slots(host.wrapper, fixed)
         return pa.table({"host": group["host"][:1], "wrapper": pa.array([wrapper], pa.list_(pa.string())),
-                         "element": [article_element(wrapper)]})
+                         "element": [article_element(wrapper)], "fixed": pa.array([sorted(fixed)], pa.list_(pa.string()))})
 
-    parts = pages.select(_host(F.col(url_col)).alias("host"), html_col).mapInArrow(local, "host string, wrapper array<string>")
+    parts = pages.select(_host(F.col(url_col)).alias("host"), html_col).mapInArrow(
+        local, "host string, wrapper array<string>, pages array<string>")
     # Equal wrappers of different tasks are one before they meet.
-    return parts.distinct().groupBy("host").applyInArrow(merged, "host string, wrapper array<string>, element string")
+    return parts.distinct().groupBy("host").applyInArrow(
+        merged, "host string, wrapper array<string>, element string, fixed array<string>")
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id_col``, ``url_col``, ``text`` and ``blocks`` of every page, read by its host's wrapper.
 
     ``text`` is the article's blocks joined by line feeds, empty if there are
-    none or the page is null. Pages without a host share one wrapper. Repeated
+    none or the page is null. Texts that all pages of a host have are no part of
+    its articles. Pages without a host share one wrapper. Repeated
     rows are read alike; other columns are ignored.
     """
-    elements = infer_wrappers(pages, url_col, html_col).select(F.col("host").alias("its_host"), "element")
+    elements = infer_wrappers(pages, url_col, html_col).select(F.col("host").alias("its_host"), "element", "fixed")
     kinds = {c: pages.schema[c].dataType.simpleString() for c in (id_col, url_col)}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                blocks = [extract(page or "", element or "") for page, element in zip(part.column(2).to_pylist(), part.column(3).to_pylist())]
+                blocks = [extract(page or "", element or "", fixed or ())
+                          for page, element, fixed in zip(*(part.column(i).to_pylist() for i in (2, 3, 4)))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(["\n".join(b) for b in blocks], pa.string()),
                      pa.array([len(b) for b in blocks], pa.int64())], [id_col, url_col, "text", "blocks"])
 
     return (pages.select(id_col, url_col, html_col, _host(F.col(url_col)).alias("host"))
-            .join(elements, F.col("host") == F.col("its_host"), "left").select(id_col, url_col, html_col, "element")
+            .join(elements, F.col("host") == F.col("its_host"), "left").select(id_col, url_col, html_col, "element", "fixed")
             .mapInArrow(read, f"`{id_col}` {kinds[id_col]}, `{url_col}` {kinds[url_col]}, text string, blocks long"))
