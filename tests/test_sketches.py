@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.fixtures import small_vacancies, vacancies_df
@@ -45,6 +46,16 @@ def test_approximate_report_with_a_narrow_sketch_is_still_exact(spark):
     assert approx == exact
 
 
+def test_a_top_skill_is_kept_when_rare_ones_share_a_cell(spark):
+    cell = sketches.sketch_cells(F.col("name"), 1, 1000)[0]
+    names = spark.range(200_000).select(F.concat(F.lit("s"), "id").alias("name"))
+    rare = [r.name for r in names.where(cell == 7).limit(100).collect()]
+    top = names.where(cell == 8).first().name
+    docs = [{"id": i, "key_skills": [{"name": name}]} for i, name in enumerate(rare + [top] * 50)]
+    found = sketches.approx_skill_report(vacancies_df(spark, docs), 1, depth=1, width=1000).collect()
+    assert [r.keyword for r in found] == [top]
+
+
 def test_distinct_skills_within_five_percent(vacancies):
     true = stats.skill_mention_counts(vacancies).count()
     est = sketches.approx_distinct_skills(vacancies).first()[0]

@@ -16,9 +16,9 @@ is 0.12 and the rows are independent).  The sketch is looked up by position in
 one array of all its cells, whose size is fixed by ``depth * width`` (about
 57 thousand entries), so broadcasting it is bounded.
 
-The top-k report refines the sketch: every name whose estimate could still
-reach the k-th largest estimate is recounted exactly in a second pass, so the
-reported counts are exact while the exact pass only touches candidates.
+The top-k report refines the sketch: the k names with the largest estimates are
+counted exactly, and then every name whose estimate reaches the smallest of
+those counts, so the report is exact while the exact passes only touch candidates.
 """
 
 from __future__ import annotations
@@ -111,25 +111,25 @@ def approx_skill_report(vacancies: DataFrame, k: int = reports.DEFAULT_K,
                         depth: int = SKETCH_DEPTH, width: int = SKETCH_WIDTH) -> DataFrame:
     """Top ``k`` skills: sketch candidates, recounted exactly.
 
-    A name can belong to the true top ``k`` only if its estimate is at least
-    the ``k``-th largest estimate minus the sketch's error bound (``e / width``
-    of all mentions).  Only mentions of those candidates are counted again,
-    filtered before the aggregation, so the exact pass shuffles candidate
-    counts only.
+    The ``k`` names with the largest estimates are counted first. The true
+    ``k``-th count is no less than the smallest of theirs, and estimates never
+    undercount, so names with a smaller estimate cannot belong to the top
+    ``k``. Mentions are filtered before each aggregation, so the exact passes
+    shuffle candidate counts only.
     """
     # The estimates (one row per distinct name) feed three consumers; a
     # reliable checkpoint computes them once and cuts the lineage to the scan.
     ensure_checkpoint_dir(vacancies.sparkSession)
     est = _estimates(_sketch_tally(vacancies, depth, width), depth, width).checkpoint()
-    totals = est.agg(F.sum("estimate").alias("_total"), F.first("lists").alias("_lists"))
-    kth = est.orderBy(F.col("estimate").desc()).limit(k).agg(F.min("estimate").alias("_kth"))
-    slack = F.col("_total") * F.lit(2.718281828459045 / width)
-    candidates = (est.crossJoin(F.broadcast(kth)).crossJoin(F.broadcast(totals))
-                  .where(F.col("estimate") >= F.col("_kth") - slack)
-                  .select(F.col("keyword").alias("name")))
     mentions = vacancies.select(F.explode(F.transform("key_skills", lambda s: s["name"])).alias("name"))
-    recounted = (mentions.where(F.col("name").isNotNull())
-                 .join(candidates, "name", "left_semi")
-                 .groupBy("name").agg(F.count(F.lit(1)).alias("n")))
-    return reports.top_k(recounted.crossJoin(F.broadcast(totals)).select(
+
+    def counted(names: DataFrame) -> DataFrame:
+        return (mentions.where(F.col("name").isNotNull())
+                .join(names.select(F.col("keyword").alias("name")), "name", "left_semi")
+                .groupBy("name").agg(F.count(F.lit(1)).alias("n")))
+
+    lists = est.agg(F.first("lists").alias("_lists"))
+    least = counted(est.orderBy(F.col("estimate").desc()).limit(k)).agg(F.min("n").alias("_least"))
+    recounted = counted(est.crossJoin(F.broadcast(least)).where(F.col("estimate") >= F.col("_least")))
+    return reports.top_k(recounted.crossJoin(F.broadcast(lists)).select(
         F.col("name").alias("keyword"), stats.percent(F.col("n"), F.col("_lists")).alias("count")), k)
