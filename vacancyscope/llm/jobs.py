@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyscope.llm import exact_dedup, jaccard_join, license_scan, line_quality, packing, page_text, piece_encoding, repeated_spans, secret_scan, vector_search
+from vacancyscope.llm import exact_dedup, jaccard_join, license_scan, line_quality, merkle_manifest, packing, page_text, piece_encoding, repeated_spans, secret_scan, vector_search
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -109,3 +109,18 @@ def without_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"])
     return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents, checked with every seventh document's length tampered with."""
+    def leaf(n_chars: Column) -> Column:
+        return merkle_manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = read(spark, tables_dir, "documents").select(
+        "doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(tampered, leaf(F.col("n_chars") + 1)).alias("changed"))
+    found = merkle_manifest.manifest(leaves, "lang", ["doc_id"])
+    root = merkle_manifest.folded(F.coalesce("changed", "leaf"), F.col("proof"))
+    return (found.select("doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         root.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
