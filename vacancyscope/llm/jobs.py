@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyscope.llm import exact_dedup, jaccard_join, license_scan, line_quality, merkle_manifest, packing, page_text, piece_encoding, repeated_spans, secret_scan, vector_search
+from vacancyscope.llm import exact_dedup, jaccard_join, license_scan, line_quality, merkle_manifest, packing, page_text, phrase_mining, piece_encoding, repeated_spans, secret_scan, vector_search
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -124,3 +124,8 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (found.select("doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
                          root.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return phrase_mining.collocations(read(spark, tables_dir, "documents"))
