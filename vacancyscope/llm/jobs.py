@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyscope.llm import exact_dedup, jaccard_join, license_scan, line_quality, merkle_manifest, packing, page_text, phrase_mining, piece_encoding, repeated_spans, secret_scan, vector_search
+from vacancyscope.llm import exact_dedup, jaccard_join, license_scan, line_quality, merkle_manifest, near_copies as near, packing, page_text, phrase_mining, piece_encoding, repeated_spans, secret_scan, vector_search
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -129,3 +129,8 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 strongest phrases of every language."""
     return phrase_mining.collocations(read(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's component of near copies: texts that share 85 percent of their runs of five words."""
+    return near.near_copies(read(spark, tables_dir, "documents"))
