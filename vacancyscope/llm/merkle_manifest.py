@@ -113,7 +113,7 @@ def _trees(leaves: DataFrame) -> DataFrame:
         still = nodes.filter("open")
         if still.isEmpty():
             return whole.drop("open")
-        width = F.shiftleft(F.lit(1).cast("long"), F.col("level"))
+        width = F.expr("shiftleft(1L, level)")
         top = (still.join(sizes, "tree")
                .select("tree", "place", "level", F.ceil(F.col("all") / width).alias("size"), "digest"))
 
