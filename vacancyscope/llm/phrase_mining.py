@@ -28,64 +28,18 @@ from pyspark.sql import functions as F
 from vacancyscope import workspace
 from vacancyscope.llm import hashed_filter
 from vacancyscope.llm.shingles import mix
+from vacancyscope.llm.word_runs import Splitter, Words
 
 LONGEST = 4
-_BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
-# So many bytes of text are taken at once; the cut is at the end of a piece.
-_PORTION = 1 << 23
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SPLITTER = Splitter(b" \t", b".,;:!?\n\x0b\x0c\r")
+# A task passes on counts after so many phrases.
+_HELD = 2_000_000
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, none of them 0; the break between pieces is 0."""
-
-    def __missing__(self, word: bytes) -> int:
-        if word == b".":
-            return 0
-        value = xxhash.xxh3_64_intdigest(word) or 1
-        if len(word) <= 64:
-            if len(self) >= 500_000:
-                self.clear()
-            self[word] = value
-        return value
-
-
-_HASHES = _WordHashes()
-
-
-def _portions(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The words of the texts in ASCII lower case, with ``.`` as a word between pieces, a portion at a time."""
-    whole = b".".join(texts).lower().translate(_BREAKS)
-    start = 0
-    while start < len(whole):
-        end = whole.find(b".", start + _PORTION)
-        end = len(whole) if end < 0 else end
-        yield whole[start:end].replace(b".", b" . ").split()
-        start = end + 1
-
-
-def _runs(words: np.ndarray, seed: np.uint64, length: int) -> np.ndarray:
-    """The hash of the phrase of ``length`` words at each place; 0 where a break stands in it."""
-    places = max(len(words) - length + 1, 0)
-    runs, broken = np.full(places, seed), np.zeros(places, bool)
-    for at in range(length):
-        word = words[at:at + places]
-        runs = runs * _FACTOR + word
-        broken |= word == 0
-    runs = mix(runs)
-    runs[broken] = 0
-    return runs
-
-
-def _seed(language: str) -> np.uint64:
-    return np.uint64(xxhash.xxh3_64_intdigest(language))
-
-
-def _by_language(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
-    texts: dict[str, list[bytes]] = {}
-    for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-        texts.setdefault(language, []).append(text)
-    return texts
+def _seeds(languages: pa.Array) -> np.ndarray:
+    known = languages.dictionary_encode()
+    seeds = np.array([xxhash.xxh3_64_intdigest(language) for language in known.dictionary.to_pylist()], np.uint64)
+    return seeds[known.indices.to_numpy()]
 
 
 def _counter(words_too: bool, now: np.ndarray | None, before: np.ndarray | None) -> Callable:
@@ -96,28 +50,40 @@ def _counter(words_too: bool, now: np.ndarray | None, before: np.ndarray | None)
     def admitted(table: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         return hashed_filter.admits(table, shorter[:-1]) & hashed_filter.admits(table, shorter[1:])
 
+    def phrases(words: Words, seeds: np.ndarray) -> Iterator[np.ndarray]:
+        shorter = words.runs(1, seeds)
+        if words_too:
+            yield shorter
+            yield mix(seeds)[words.text]
+        if now is None:
+            return
+        for length in range(2, LONGEST + 1):
+            if len(shorter) < 2:
+                return
+            runs = words.runs(length, seeds)
+            new = (runs != 0) & admitted(now, shorter)
+            if before is not None:
+                new &= ~admitted(before, shorter)
+            yield runs[new]
+            shorter = runs
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summed() -> pa.RecordBatch:
+            hashes, n = np.unique(np.concatenate(found), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+        found, held = [], 0
         for batch in batches:
-            for language, texts in _by_language(batch).items():
-                seed = _seed(language)
-                for portion in _portions(texts):
-                    words = np.fromiter(map(_HASHES.__getitem__, portion), np.uint64, len(portion))
-                    shorter = _runs(words, seed, 1)
-                    found = [shorter[shorter != 0]] if words_too else []
-                    total = len(found[0]) if found else 0
-                    for length in range(2, LONGEST + 1):
-                        runs = _runs(words, seed, length)
-                        if now is None or not len(runs):
-                            break
-                        new = (runs != 0) & admitted(now, shorter)
-                        if before is not None:
-                            new &= ~admitted(before, shorter)
-                        found.append(runs[new])
-                        shorter = runs
-                    if found:
-                        hashes, n = np.unique(np.concatenate(found), return_counts=True)
-                        hashes, n = np.append(hashes, mix(seed[None])), np.append(n, total)
-                        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+            seeds = _seeds(batch.column(0))
+            for words in _SPLITTER.words(batch.column(1)):
+                for hashes in phrases(words, seeds):
+                    found.append(hashes)
+                    held += len(hashes)
+                if held > _HELD:
+                    yield summed()
+                    found, held = [], 0
+        if found:
+            yield summed()
     return count
 
 
@@ -150,38 +116,41 @@ def _speller(frequent: np.ndarray) -> Callable:
     """The words of all phrases that the table admits, once for each portion of text."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for language, texts in _by_language(batch).items():
-                for portion in _portions(texts):
-                    words = np.fromiter(map(_HASHES.__getitem__, portion), np.uint64, len(portion))
-                    for length in range(2, LONGEST + 1):
-                        runs = _runs(words, _seed(language), length)
-                        places = np.flatnonzero((runs != 0) & hashed_filter.admits(frequent, runs))
-                        hashes, first = np.unique(runs[places], return_index=True)
-                        phrases = [b" ".join(portion[at:at + length]) for at in places[first].tolist()]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(hashes.view(np.int64)), pa.array([language] * len(phrases), pa.string()),
-                             pa.array(phrases, pa.binary()).cast(pa.string())], ["hash", "language", "phrase"])
+            seeds, languages = _seeds(batch.column(0)), batch.column(0)
+            for words in _SPLITTER.words(batch.column(1)):
+                data = words.data.tobytes().lower()
+                for length in range(2, LONGEST + 1):
+                    runs = words.runs(length, seeds)
+                    places = np.flatnonzero((runs != 0) & hashed_filter.admits(frequent, runs))
+                    hashes, first = np.unique(runs[places], return_index=True)
+                    first = places[first]
+                    spans = zip(words.start[first].tolist(), words.end[first + length - 1].tolist())
+                    phrases = [b" ".join(data[start:end].split()).decode() for start, end in spans]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashes.view(np.int64)), languages.take(pa.array(words.text[first])), pa.array(phrases, pa.string())],
+                        ["hash", "language", "phrase"])
     return spell
 
 
 def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each phrase: the hashes of its two parts at every cut, and of the shorter phrases inside it."""
+    cut = pa.struct([("k", pa.int32()), ("left", pa.int64()), ("right", pa.int64())])
     for batch in batches:
-        cuts, inner, whole = [], [], []
-        for language, phrase in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            words, seed = phrase.encode().split(), _seed(language)
-            hashed = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-            runs = [None, *[_runs(hashed, seed, length).view(np.int64).tolist() for length in range(1, len(words))]]
-            cuts.append([{"k": k, "left": runs[k][0], "right": runs[len(words) - k][-1]} for k in range(1, len(words))])
-            inner.append([run for length in range(2, len(words)) for run in runs[length]])
-            whole.append(mix(seed[None]).view(np.int64)[0])
-        cut = pa.struct([("k", pa.int32()), ("left", pa.int64()), ("right", pa.int64())])
+        seeds = _seeds(batch.column(1))
+        cuts, inner = [], []
+        for words in _SPLITTER.words(batch.column(2).cast(pa.binary())):
+            runs = [None, *[words.runs(length, seeds).view(np.int64).tolist() for length in range(1, LONGEST)]]
+            first = np.flatnonzero(np.diff(words.text, prepend=-1)).tolist()
+            for at, end in zip(first, [*first[1:], len(words.text)]):
+                size = end - at
+                cuts.append([{"k": k, "left": runs[k][at], "right": runs[size - k][at + k]} for k in range(1, size)])
+                inner.append([run for length in range(2, size) for run in runs[length][at:end - length + 1]])
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(cuts, pa.list_(cut)), pa.array(inner, pa.list_(pa.int64())), pa.array(whole, pa.int64())],
+            [*batch.columns, pa.array(cuts, pa.list_(cut)), pa.array(inner, pa.list_(pa.int64())), pa.array(mix(seeds).view(np.int64))],
             [*batch.schema.names, "cuts", "inner", "whole"])
 
 
-def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, shards: int = 3,
+def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, shards: int = 2,
                  id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Each language's best ``top`` phrases of two to four words with at least ``least`` occurrences.
 
