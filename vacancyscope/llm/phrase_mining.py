@@ -34,6 +34,8 @@ LONGEST = 4
 _SPLITTER = Splitter(b" \t", b".,;:!?\n\x0b\x0c\r")
 # A task passes on counts after so many phrases.
 _HELD = 2_000_000
+# Counts travel as arrays, one row for all phrases whose hashes begin with the same 16 bits.
+_COUNTS = "cell int, hashes binary, counts binary, since binary"
 
 
 def _seeds(languages: pa.Array) -> np.ndarray:
@@ -42,7 +44,65 @@ def _seeds(languages: pa.Array) -> np.ndarray:
     return seeds[known.indices.to_numpy()]
 
 
-def _counter(words_too: bool, now: np.ndarray | None, before: np.ndarray | None) -> Callable:
+def _packed(hashes: np.ndarray, counts: np.ndarray, since: np.ndarray) -> pa.RecordBatch:
+    """Counts of phrases in ascending order of their hashes, as rows of ``_COUNTS``; ``since`` is the first step counted."""
+    cells = (hashes >> np.uint64(48)).astype(np.int32)
+    first = np.flatnonzero(np.diff(cells, prepend=-1))
+    ends = np.append(first, len(cells)).astype(np.int32) * 8
+
+    def rows(values: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
+
+    return pa.RecordBatch.from_arrays([pa.array(cells[first]), rows(hashes), rows(counts), rows(since)],
+                                      ["cell", "hashes", "counts", "since"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """All hashes, counts and first steps of rows of ``_COUNTS``."""
+    found = []
+    for column, kind in zip(batch.columns[1:], (np.uint64, np.int64, np.int64)):
+        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+        found.append(np.frombuffer(column.buffers()[2], kind)[ends[0] // 8:ends[-1] // 8])
+    return found
+
+
+def _merger(least: int, open_since: int) -> Callable:
+    """Sums up the counts of each phrase; keeps frequent phrases and those first counted at ``open_since`` or later."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summed(hashes: np.ndarray, counts: np.ndarray, since: np.ndarray) -> pa.RecordBatch:
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            counts, since = np.add.reduceat(counts[order], first), np.minimum.reduceat(since[order], first)
+            kept = (counts >= least) | (since >= open_since)
+            return _packed(hashes[first][kept], counts[kept], since[kept])
+
+        held = [np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)]
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                held = [np.concatenate(pair) for pair in zip(held, _unpacked(batch.slice(at, 1024)))]
+                # Rows come by cell; the last cell may go on.
+                whole = held[0] >> np.uint64(48) < held[0][-1] >> np.uint64(48)
+                if whole.any():
+                    yield summed(*[values[whole] for values in held])
+                    held = [values[~whole] for values in held]
+        if len(held[0]):
+            yield summed(*held)
+    return merge
+
+
+def _frequent(counted: DataFrame, least: int) -> DataFrame:
+    """``hash`` and ``n`` of the phrases with ``least`` occurrences."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                hashes, counts, _ = _unpacked(batch.slice(at, 1024))
+                enough = counts >= least
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[enough].view(np.int64)), pa.array(counts[enough])], ["hash", "n"])
+    return counted.mapInArrow(unpack, "hash long, n long")
+
+
+def _counter(step: int, words_too: bool, now: np.ndarray | None, before: np.ndarray | None) -> Callable:
     """Counts a shard's words, and its longer phrases that ``now`` admits and ``before`` did not.
 
     The phrase without words counts all words of a language.
@@ -70,7 +130,7 @@ def _counter(words_too: bool, now: np.ndarray | None, before: np.ndarray | None)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def summed() -> pa.RecordBatch:
             hashes, n = np.unique(np.concatenate(found), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+            return _packed(hashes, n, np.full(len(n), step))
 
         found, held = [], 0
         for batch in batches:
@@ -101,15 +161,13 @@ def frequent_phrases(texts: DataFrame, least: int, shards: int) -> DataFrame:
         used.append(now)
         if step < shards or not np.array_equal(now, before):
             new = (texts.filter(F.col("shard") == step % shards).select("language", "body")
-                   .mapInArrow(_counter(step < shards, now, before), "hash long, n long")
-                   .withColumn("since", F.lit(step)))
+                   .mapInArrow(_counter(step, step < shards, now, before), _COUNTS))
             # After a full cycle a count is final.
-            counted = ((new if counted is None else counted.union(new)).groupBy("hash")
-                       .agg(F.sum("n").alias("n"), F.min("since").alias("since"))
-                       .filter((F.col("n") >= least) | (F.col("since") > step - shards + 1)).checkpoint())
-            now = hashed_filter.build(counted.filter(F.col("n") >= least))
+            counted = ((new if counted is None else counted.union(new)).repartition("cell").sortWithinPartitions("cell")
+                       .mapInArrow(_merger(least, step - shards + 2), _COUNTS).checkpoint())
+            now = hashed_filter.build(_frequent(counted, least))
         elif all(np.array_equal(now, table) for table in used[-shards:]):
-            return counted.filter(F.col("n") >= least).select("hash", "n")
+            return _frequent(counted, least).checkpoint()
 
 
 def _speller(frequent: np.ndarray) -> Callable:
