@@ -82,7 +82,7 @@ def test_detail_upsert_stream_equals_latest_per_id(spark, source, tmp_dir):
     folder, out = source
     _run_twice(spark, out, ["details"],
                lambda s: ingest.start_detail_upsert(s["details"], tmp_dir + "/latest", tmp_dir + "/q",
-                                                    tmp_dir + "/cp", buckets=8), tmp_dir, _pattern)
+                                                    tmp_dir + "/cp", compact_every=2), tmp_dir, _pattern)
     got = ingest.read_latest(spark, tmp_dir + "/latest")
     assert rows_of(got) == rows_of(det.latest_detail_per_id(tables.read_details(spark, folder)))
 

@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from vacancyscope.operators import details as det
 from vacancyscope.operators import impute
 from vacancyscope.operators import listing
+from vacancyscope.operators import related
 from vacancyscope.operators import reports
 from vacancyscope.operators import sketches
 from vacancyscope.operators import snapshots
 from vacancyscope.operators import stats
+from vacancyscope.operators import text_skills
 from vacancyscope.plans import pipelines
 from vacancyscope.schemas import VACANCY_FIELDS
 from vacancyscope.sources import store
 from vacancyscope.sources import tables
+from vacancyscope.sources import upserts
 from vacancyscope.streaming import ingest as stream_ingest
 from vacancyscope.streaming import sources as stream_sources
 from vacancyscope.streaming import stats as stream_stats
@@ -279,15 +282,25 @@ def merge_new_details(spark: SparkSession, tables_dir: str, cut: int | None = No
         row = details.agg(F.percentile_approx("fetch_seq", 0.5).alias("cut")).first()
         cut = row["cut"] if row is not None and row["cut"] is not None else 0
     path = new_run_dir(spark, "merge_new_details") + "/latest"
-    base = det.latest_detail_per_id(details.where(F.col("fetch_seq") <= F.lit(cut)))
-    store.write_table(base, path)
-    stored = spark.read.parquet(path)
-    merged = det.merge_latest(stored, details.where(F.col("fetch_seq") > F.lit(cut)))
-    return store.replace_table(spark, merged, path, stored.schema).select("fetch_seq", *VACANCY_FIELDS)
+    older = F.col("fetch_seq") <= F.lit(cut)
+    for batch, part in enumerate((details.where(older), details.where(~older))):
+        upserts.append_changes(det.latest_detail_per_id(part), path, batch, stream_ingest.LATEST_SCHEMA, ("id",))
+    return stream_ingest.read_latest(spark, path)
+
+
+def vacancy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each vacancy's record and when it held, stored load by load in two batches."""
+    details = tables.read_details(spark, tables_dir)
+    middle = details.agg(F.percentile_approx("fetch_seq", 0.5)).first()[0] or 0
+    path = new_run_dir(spark, "vacancy_history")
+    earlier = F.col("fetch_seq") <= F.lit(middle)
+    pipelines.extend_history(spark, details.where(earlier), path, "earlier")
+    return pipelines.extend_history(spark, details.where(~earlier), path, "later")
 
 
 # --- snapshots and per-load statistics ------------------------------------------------
 
+
 def _latest_load_id(loads: DataFrame) -> int:
     row = snapshots.latest_load(loads).select("load_id").first()
     if row is None:
@@ -318,6 +331,13 @@ def load_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipelines.load_all_snapshots(spark, *_landed(spark, tables_dir), path)
 
 
+def load_keyword_set(spark: SparkSession, tables_dir: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
+    """Store one snapshot over every keyword's latest load, in the format and at the path given."""
+    run = new_run_dir(spark, "load_keyword_set")
+    return pipelines.load_keyword_set(spark, *_landed(spark, tables_dir), path or run + "/snapshot", run + "/quarantine",
+                                      run + "/work", fmt)
+
+
 def _all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.load_snapshots(*_landed(spark, tables_dir))
 
@@ -377,6 +397,27 @@ def keyword_month_experience_report(spark: SparkSession, tables_dir: str,
     return _keyword_month_report(spark, tables_dir, store.EXPERIENCE_STAT_NAME, load_id)
 
 
+# --- what skills go together, pay and are named in texts ---------------------------------
+
+def skills_in_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The skills that each vacancy names in its title or description, listed or not."""
+    vac = tables.read_vacancies(spark, tables_dir)
+    path = new_run_dir(spark, "skills_in_text") + "/vocabulary"
+    store.write_table(text_skills.vocabulary(vac), path)
+    return text_skills.skills_in_text(vac, spark.read.parquet(path))
+
+
+def related_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each skill accompanies every other, against chance."""
+    return related.related_skills(tables.read_vacancies(spark, tables_dir))
+
+
+def salary_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compute and store median salary bounds per skill, schedule and experience level."""
+    found = related.salary_stat(tables.read_vacancies(spark, tables_dir))
+    return store.replace_table(spark, found, _stats_root(spark, "salary_stat") + "/salary", found.schema)
+
+
 # --- approximate statistics ------------------------------------------------------------
 
 def approx_distinct_skills(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@
   quarantine its unusable detail responses beside it and replace the stored
   snapshot only once the new one is completely written.
 * ``load_all_snapshots``: every load run's snapshot, one partition per run.
+* ``load_keyword_set``: one snapshot over the latest load of every keyword.
+* ``extend_history``: add fetched records to the stored history of vacancies.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vacancyscope.operators import details as det
+from vacancyscope.operators import history
 from vacancyscope.operators import listing
 from vacancyscope.operators import reports
 from vacancyscope.operators import snapshots
@@ -177,3 +180,35 @@ def fetch_keyword_month(spark: SparkSession, loads: DataFrame, search_service, d
     found = snapshots.listed_usable_details(loads, pages, details)
     snaps = det.latest_per_id(found, ("id",)).select(*VACANCY_FIELDS)
     return store.replace_table(spark, snaps, snapshot_path, VACANCY)
+
+
+def load_keyword_set(spark: SparkSession, loads: DataFrame, search_pages: DataFrame, details: DataFrame,
+                     snapshot_path: str, quarantine_path: str, work_dir: str, fmt: str = "parquet",
+                     options: dict[str, str] | None = None) -> DataFrame:
+    """One snapshot over every keyword's latest load: each vacancy once, with the ``keywords`` that found it.
+
+    The snapshot is stored at ``snapshot_path`` in the format ``fmt`` and
+    replaces the previous one after all inputs have been read. Unusable detail
+    responses go to ``quarantine_path``.
+    """
+    latest = snapshots.latest_load(loads, ("keyword",))
+    store.write_table(listed_details(latest, search_pages, details), f"{work_dir}/responses")
+    responses = spark.read.schema(DETAILS).parquet(f"{work_dir}/responses")
+    store.write_table(det.detail_rejects(responses), quarantine_path)
+    usable = det.usable_details(responses.select("fetch_seq", "load_id", "request_id", "body"))
+    found = usable.select("id", "load_id").distinct().join(latest.select("load_id", "keyword"), "load_id")
+    keywords = found.groupBy("id").agg(F.array_sort(F.collect_set("keyword")).alias("keywords"))
+    snapshot = det.latest_per_id(usable).join(keywords, "id").select("id", "keywords", *VACANCY_FIELDS[1:])
+    schema = T.StructType([VACANCY["id"], T.StructField("keywords", T.ArrayType(T.StringType())), *VACANCY.fields[1:]])
+    return store.replace_table(spark, snapshot, snapshot_path, schema, fmt=fmt, options=options)
+
+
+def extend_history(spark: SparkSession, details: DataFrame, path: str, batch: str) -> DataFrame:
+    """Add a batch of detail responses to the stored history of vacancies; returns the whole history.
+
+    Batches may come in any order and overlap; one of the same name is replaced.
+    """
+    seen = history.observed(details)
+    store.write_table(history.sightings(seen), f"{path}/sightings/batch={batch}")
+    store.write_table(history.records(seen), f"{path}/records/batch={batch}")
+    return history.history(spark.read.parquet(f"{path}/sightings"), spark.read.parquet(f"{path}/records"))

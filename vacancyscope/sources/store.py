@@ -8,17 +8,17 @@ than skipped, as a dynamic partition overwrite would), and together they
 form one table partitioned by ``stat`` that can be written and read in a
 single job when all three are computed at once.
 
-``replace_table`` first writes the new version to a staging folder and only
-then overwrites the target from it: the old table survives any failure while
-the inputs are still being read.  Staging folders have hidden names, so no
-reader takes them for tables, and are removed once the target is written.
+``replace_table`` keeps a table safe while it is replaced.  The new version is
+written once, to one of two places inside the table's folder, and then a small
+pointer file is switched to it in one step.  A stop at any moment leaves the old
+or the new version whole, a rerun writes the unused place again, and the version
+before last is overwritten by the next one.  Read such tables with ``read_table``
+or find their files with ``current_version``.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -40,22 +40,28 @@ STAT_SCHEMAS = {
 }
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet."""
-    writer = df.write.mode("overwrite")
+_POINTER = "_current"
+_PLACES = ("_a", "_b")
+
+
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> None:
+    """Overwrite ``path`` with ``df``."""
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
+    return spark.read.format(fmt).options(**(options or {})).schema(schema).load(current_version(spark, path)[0])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path`` (lists files, reads no data)."""
     try:
-        spark.read.schema("_probe int").parquet(path)
+        spark.read.schema("_probe int").parquet(current_version(spark, path)[0])
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -63,32 +69,45 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """A new hidden folder beside ``path``; removed at the end unless something failed."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    folder = f"{parent}/_staging-{uuid.uuid4().hex}-{name.replace('=', '-')}"
-    yield folder
-    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+def current_version(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder that holds the table at ``path`` now, and the note it was published with."""
+    pointer = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_POINTER}")
+    files = pointer.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(pointer):
+        return path, ""
+    stream = files.open(pointer)
+    try:
+        place, _, note = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").partition(" ")
+    finally:
+        stream.close()
+    return f"{path.rstrip('/')}/{place}", note
+
+
+def _publish(spark: SparkSession, path: str, place: str, note: str) -> None:
+    """Switch the pointer of ``path``: written beside it, then moved over it in one step."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    pointer, new = (hadoop.Path(f"{path.rstrip('/')}/{name}") for name in (_POINTER, f"{_POINTER}-{uuid.uuid4().hex}"))
+    stream = new.getFileSystem(conf).create(new, True)
+    stream.write(bytearray(f"{place} {note}".encode()))
+    stream.close()
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(new.getFileSystem(conf).getUri(), conf).rename(new, pointer, overwrite)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
-                  partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the table at ``path`` only after ``df`` has been fully written.
+                  partition_by: tuple[str, ...] = (), fmt: str = "parquet", options: dict[str, str] | None = None,
+                  note: str = "") -> DataFrame:
+    """Replace the table at ``path`` once ``df`` has been fully written; returns it read back with ``schema``.
 
-    When a table already exists there, the new version is first written to a
-    staging folder, so a failure while ``df`` is computed (or ``df`` reading
-    the old table) never leaves the target half-written.  A new path is
-    written directly.  Returns the stored table read back with ``schema``.
+    ``df`` may read the table that it replaces. ``note`` is kept with the version.
     """
-    if table_exists(spark, path):
-        with staging_folder(spark, path) as staging:
-            write_table(df, staging, partition_by)
-            write_table(spark.read.schema(schema).parquet(staging), path, partition_by)
-    else:
-        write_table(df, path, partition_by)
-    return read_table(spark, path, schema)
+    now = current_version(spark, path)[0]
+    place = _PLACES[1] if now.endswith(f"/{_PLACES[0]}") else _PLACES[0]
+    write_table(df, f"{path.rstrip('/')}/{place}", partition_by, fmt, options)
+    _publish(spark, path, place, note)
+    return read_table(spark, path, schema, fmt, options)
 
 
 def write_vacancies(df: DataFrame, path: str) -> None:
@@ -108,9 +127,9 @@ def read_vacancies(spark: SparkSession, path: str, fmt: str = "parquet",
         from vacancyscope.functions.json import vacancy_from_wire
         from vacancyscope.schemas import VACANCY_WIRE
 
-        wire = spark.read.options(**(options or {})).schema(VACANCY_WIRE).json(path)
+        wire = read_table(spark, path, VACANCY_WIRE, fmt, options)
         return wire.select(F.struct(*wire.columns).alias("_w")).select(*vacancy_from_wire(F.col("_w")))
-    return spark.read.format(fmt).options(**(options or {})).schema(VACANCY).load(path)
+    return read_table(spark, path, VACANCY, fmt, options)
 
 
 def stat_path(root: str, name: str) -> str:
@@ -150,6 +169,6 @@ def read_stat(spark: SparkSession, root: str, name: str) -> DataFrame:
     Counts written as text by other writers are parsed back to numbers.
     """
     schema = STAT_SCHEMAS[name]
-    raw = spark.read.parquet(stat_path(root, name))
+    raw = spark.read.parquet(current_version(spark, stat_path(root, name))[0])
     return raw.select(F.col("keyword").cast("string").alias("keyword"),
                       F.col("count").cast(schema["count"].dataType).alias("count"))
