@@ -9,7 +9,7 @@ bins of a band meet in a bucket.
 In each bucket a few members are hubs, and every other member forms a candidate
 pair with the hubs alone: a star, whose edges grow with the bucket and not with
 its square. Candidates are confirmed on their full sets. Members that are still
-apart from others in their bucket are the hubs of further rounds, twice as many
+apart from others in their bucket are the hubs of further rounds, more of them
 each time, until all of them have been compared, so no link in a bucket is lost.
 """
 
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from vacancyscope import workspace
 from vacancyscope.llm import hashed_filter
 from vacancyscope.llm.components import connected_components
-from vacancyscope.llm.shingles import mix, shingles
+from vacancyscope.llm.shingles import mix
+from vacancyscope.llm.word_runs import Splitter, Words
 
 # Members of one bucket are dealt to so many tasks; its hubs go to each of them.
 SLOTS = 8
@@ -38,37 +39,66 @@ def bands_needed(similarity: float, rows: int, miss: float) -> int:
     return math.ceil(math.log(miss) / math.log(1 - similarity ** rows))
 
 
-def signature(members: np.ndarray, bins: int) -> np.ndarray:
-    """The smallest hash in each bin of a sorted, non-empty set of 64-bit hashes; no bin stays empty."""
-    scattered = np.sort(mix(members))
-    place = ((scattered >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
-    full, first = np.unique(place, return_index=True)
-    found = np.zeros(bins, np.uint64)
-    filled = np.zeros(bins, bool)
-    found[full], filled[full] = scattered[first], True
-    empty = np.flatnonzero(~filled)
+def signatures(text: np.ndarray, members: np.ndarray, texts: int, bins: int) -> np.ndarray:
+    """The smallest hash in each bin for each of ``texts`` sets; no bin stays empty unless the set is.
+
+    ``members`` are 64-bit hashes that ascend within each ``text``.
+    """
+    place = ((members >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.diff(text * bins + place, prepend=-1))
+    found, full = np.zeros((texts, bins), np.uint64), np.zeros((texts, bins), bool)
+    found[text[first], place[first]], full[text[first], place[first]] = members[first], True
+    row, empty = np.nonzero(~full & full.any(axis=1)[:, None])
     attempt = 1
-    while len(empty):
-        draw = (mix(empty.astype(np.uint64) + np.uint64(attempt * bins)) % np.uint64(bins)).astype(np.int64)
-        hit = filled[draw]
-        found[empty[hit]] = found[draw[hit]]
-        empty = empty[~hit]
+    while len(row):
+        draws = mix(np.arange(attempt * bins, (attempt + 1) * bins, dtype=np.uint64)) % np.uint64(bins)
+        draw = draws.astype(np.int64)[empty]
+        hit = full[row, draw]
+        found[row[hit], empty[hit]] = found[row[hit], draw[hit]]
+        row, empty = row[~hit], empty[~hit]
         attempt += 1
     return found
 
 
-def buckets(members: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One bucket of each band."""
-    parts = signature(members, bands * rows).reshape(bands, rows)
-    value = np.arange(1, bands + 1, dtype=np.uint64)
-    for row in range(rows):
-        value = mix(value * np.uint64(3) + parts[:, row])
+def buckets(signature: np.ndarray, bands: int) -> np.ndarray:
+    """One bucket of each band for each set."""
+    parts = signature.reshape(len(signature), bands, -1)
+    value = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(parts), 1))
+    for row in range(parts.shape[2]):
+        value = mix(value * np.uint64(3) + parts[:, :, row])
     return value
 
 
-def _words(text: str | None) -> list[bytes]:
-    """The words of a text in ASCII lower case; only ASCII white space separates them."""
-    return (text or "").encode().lower().split()
+def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers and hashes of all runs of ``width`` words, once per text and ascending; a shorter text is one run."""
+    length = np.bincount(words.text, minlength=1)
+    text, runs = [], []
+    for size in range(1, width + 1):
+        found = words.runs(size)
+        own = words.text[:len(found)]
+        taken = found != 0 if size == width else (found != 0) & (length[own] == size)
+        text.append(own[taken])
+        runs.append(found[taken])
+    text, runs = np.concatenate(text), np.concatenate(runs)
+    order = np.lexsort((runs, text))
+    text, runs = text[order], runs[order]
+    new = np.append(True, (text[1:] != text[:-1]) | (runs[1:] != runs[:-1]))[:len(text)]
+    return text[new], runs[new]
+
+
+# Only ASCII white space separates words.
+_SPLITTER = Splitter(b" \t\n\x0b\x0c\r")
+
+
+def _portions(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The shingle sets of a binary column: number of texts, text numbers and hashes, for all texts in turn."""
+    done = 0
+    for words in _SPLITTER.words(texts, whole=True):
+        text, runs = shingle_sets(words, width)
+        yield words.last - done, text - done, runs
+        done = words.last
+    if done < len(texts):
+        yield len(texts) - done, np.empty(0, np.int64), np.empty(0, np.uint64)
 
 
 def near_copies(docs: DataFrame, percent: int = 85, width: int = 5, rows: int = 5, miss: float = 1e-7,
@@ -89,17 +119,20 @@ def near_copies(docs: DataFrame, percent: int = 85, width: int = 5, rows: int =
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints, sizes, places = [], [], []
-            for text in batch.column(1):
-                members = shingles(_words(text.as_py()), width)
-                prints.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest() if len(members) else None)
-                sizes.append(len(members))
-                places.append(buckets(members, bands, rows).view(np.int64) if len(members) else [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints, pa.binary()), pa.array(sizes, pa.int64()), pa.array(places, pa.list_(pa.int64()))],
-                ["id", "print", "size", "buckets"])
-
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
+            at = 0
+            for texts, text, runs in _portions(batch.column(1), width):
+                sizes = np.bincount(text, minlength=texts)
+                ends = np.append(0, np.cumsum(sizes)).tolist()
+                prints = [hashlib.blake2b(runs[start:end].tobytes(), digest_size=16).digest() if end > start else None
+                          for start, end in zip(ends, ends[1:])]
+                places = buckets(signatures(text, runs, texts, bands * rows), bands).view(np.int64)
+                first = pa.array(np.arange(texts + 1, dtype=np.int32) * bands)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, texts), pa.array(prints, pa.binary()), pa.array(sizes),
+                     pa.ListArray.from_arrays(first, pa.array(places.ravel()))], ["id", "print", "size", "buckets"])
+                at += texts
+
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("body"))
     described = texts.mapInArrow(describe, "id long, print binary, size long, buckets array<long>").checkpoint()
     # Documents with the same set are one node, named by the smallest id.
     nodes = (described.filter("print is not null and id is not null").groupBy("print", "size")
@@ -150,7 +183,7 @@ def _links(texts: DataFrame, places: DataFrame, percent: int, width: int) -> Dat
                          .join(hubs, (F.col("bucket") == F.col("in")) & (F.col("node") == F.col("hub")), "left")
                          .select("bucket", "node", "size", F.coalesce("root", "component").alias("component"),
                                  (F.col("used") | F.col("hub").isNotNull()).alias("used"), "turn")).checkpoint()
-        hubs_each *= 2
+        hubs_each *= 8
 
 
 def _apart(members: DataFrame) -> DataFrame:
@@ -172,8 +205,13 @@ def _sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(hashed_filter.admits(wanted, batch.column(2).to_numpy().view(np.uint64))))
-            sets = [shingles(_words(text.as_py()), width).view(np.int64) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "members"])
+            at = 0
+            for texts, text, runs in _portions(batch.column(1), width):
+                ends = np.append(0, np.cumsum(np.bincount(text, minlength=texts))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, texts), pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64)))],
+                    ["id", "members"])
+                at += texts
 
     return (texts.filter("id is not null").select("id", "body", F.xxhash64("id").alias("hash"))
             .mapInArrow(build, "id long, members array<long>").distinct())

@@ -27,7 +27,10 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of a portion: first and last byte (exclusive), hash, text number, and piece number."""
+    """The words of a portion: first and last byte (exclusive), hash, text number, and piece number.
+
+    ``last`` is the number of texts that end in the portion or before it.
+    """
 
     data: np.ndarray
     start: np.ndarray
@@ -35,6 +38,7 @@ class Words:
     hashes: np.ndarray
     text: np.ndarray
     piece: np.ndarray
+    last: int
 
     def runs(self, length: int, seeds: np.ndarray | None = None) -> np.ndarray:
         """A hash of the ``length`` words from each word on, 0 where they are not in one piece.
@@ -105,4 +109,5 @@ class Splitter:
         hashes = mix((sums[end] - sums[start]) * self.undo[start])
         text = np.searchsorted(offsets, start, "right") - 1
         piece = np.cumsum(kinds == 2)[start] + text if len(data) else start
-        return Words(data, start, end, hashes, text, piece)
+        last = int(np.searchsorted(offsets, len(data), "right")) - 1
+        return Words(data, start, end, hashes, text, piece, last)
