@@ -183,7 +183,7 @@ def _links(texts: DataFrame, places: DataFrame, percent: int, width: int) -> Dat
                          .join(hubs, (F.col("bucket") == F.col("in")) & (F.col("node") == F.col("hub")), "left")
                          .select("bucket", "node", "size", F.coalesce("root", "component").alias("component"),
                                  (F.col("used") | F.col("hub").isNotNull()).alias("used"), "turn")).checkpoint()
-        hubs_each *= 8
+        hubs_each *= 64
 
 
 def _apart(members: DataFrame) -> DataFrame:
