@@ -222,6 +222,22 @@ def test_elements_around_the_article_are_not_aside(page):
     assert page_text.extract(html, page_text.article_element(wrapper)) == [PROSE]
 
 
+# Made-up pages in different layouts; the text is what a reader takes for the article.
+@pytest.mark.parametrize("page, text", [
+    ("<article><header><h1>Soup</h1><nav>Share</nav></header><h2 id='related-work'>Before</h2><p>{}</p></article>", "Soup\nBefore\n{}"),
+    ("<main><article><h1>Court</h1><section id='notice-of-appeal'><p>{}</p></section></article></main>", "Court\n{}"),
+    ("<article><p class='share-price'>{}</p><div class='related-posts'>More</div><ul class='share'><li>X</ul></article>", "{}"),
+    ("<div class='post-body'><h1>News</h1><p>{}</p><div class='ad'>Buy</div></div><div class='comments'>No!</div>", "News\n{}"),
+    ("<table><tr><td class='menu'>Home<td><div class='entry-content'>{}</div></table><footer>(c)</footer>", "{}"),
+])
+def test_articles_are_kept_whole(spark, page, text):
+    # All pages of the host have the same headings.
+    rows = [(i, f"http://a.org/{i}", f"<html><body>{page.format(f'Body {i}')}</body></html>") for i in range(5)]
+    found = {r.page_id: r.text for r in page_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: text.format(f"Body {i}") for i in range(5)}
+
+
 def test_texts_that_a_host_repeats_on_every_page_are_left_out(spark):
     rng = random.Random(4)
     rows, want = [], {}

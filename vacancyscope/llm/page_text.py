@@ -38,13 +38,18 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code del dfn em font i
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never belong to an article, by tag and by words in class, id or role.
 ASIDE_TAGS = frozenset("head nav header footer aside form dialog menu title".split())
-ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|"
-                         r"header|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|"
-                         r"signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+_ASIDE = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|nav|navbar|navigation|"
+          r"newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)")
+ASIDE_NAMES = re.compile(rf"(?:^|[\s_-]){_ASIDE}(?:$|[\s_-])", re.I)
+#: Inside an article an element is beside it only if a whole name says so: related-posts, but not related-work.
+_WHOLLY_ASIDE = re.compile(
+    rf"(?:^|\s){_ASIDE}(?:[_-]?(?:area|bar|block|box|buttons?|container|form|inner|links?|list|outer|posts?|section|slot|stories|"
+    r"unit|wrap(?:per)?|\d+))*(?:$|\s)", re.I)
 #: Layout classes such as has-sidebar say what stands near an element, not what it is.
 _NEAR = re.compile(r"\b(?:has|with|no)-[\w-]+", re.I)
 #: Elements that hold a page or its article, whatever their names say.
 _HOLDERS = frozenset("html body main article".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _IN_HEAD = frozenset("base link meta title".split())
 _ARTICLE_NAMES = re.compile(r"\.(?:article|main|post|entry)-?(?:body|content|text)?\b")
 #: A paragraph's end tag may be missing: these tags end it.
@@ -55,8 +60,9 @@ _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset fo
 def _parts(page: str) -> Iterator[tuple[str, str, bool]]:
     """(kind, value, aside): "open" and "close" with an element's name, "text" with its characters.
 
-    ``aside`` goes by the element's own tag and names alone. Inline tags are left out, or give a space where they break the line. Scripts,
-    styles and comments are left out whole. Missing end tags are supplied.
+    ``aside`` goes by the element's own tag and names; inside an ``article``, its header and headings never are. Inline tags
+    are left out, or give a space where they break the line. Scripts, styles and comments are left out whole. Missing end
+    tags are supplied.
     """
     stack: list[tuple[str, str]] = []
 
@@ -85,7 +91,11 @@ def _parts(page: str) -> Iterator[tuple[str, str, bool]]:
             yield from close(1)
         names = " ".join("".join(found) for found in _NAMES.findall(token[4] or ""))
         label = ".".join([tag, *re.sub(r"\d+", "0", names).split()])
-        yield "open", label, tag in ASIDE_TAGS or tag not in _HOLDERS and bool(ASIDE_NAMES.search(_NEAR.sub("", names)))
+        near = _NEAR.sub("", names)
+        aside = tag in ASIDE_TAGS or tag not in _HOLDERS and bool(ASIDE_NAMES.search(near))
+        if aside and any(name == "article" for name, _ in stack):
+            aside = tag in ASIDE_TAGS - {"header"} or tag != "header" and tag not in _HEADINGS and bool(_WHOLLY_ASIDE.search(near))
+        yield "open", label, aside
         if tag in VOID:
             yield "close", label, False
         else:
@@ -263,7 +273,7 @@ def article_element(wrapper: list[str]) -> str:
 def extract(page: str, element: str, fixed: Collection[str] = ()) -> list[str]:
     """The text blocks inside ``element``, in page order; of the whole page if it has no such element.
 
-    Blocks whose token is in ``fixed`` are left out.
+    Blocks whose token is in ``fixed`` are left out, but not inside an article.
 
     Character references are decoded and white space inside a block is one
     space. Elements beside the article are left out wherever they stand.
@@ -271,13 +281,13 @@ def extract(page: str, element: str, fixed: Collection[str] = ()) -> list[str]:
     blocks: list[str] = []
     inside: list[str] = []
     everything: list[str] = []
-    depth = skipped = 0
+    depth = skipped = article = 0
     seen = False
 
     def end_block() -> None:
         text = _text(blocks)
         blocks.clear()
-        if text and not (fixed and _fixed(text) in fixed):
+        if text and (article or not fixed or _fixed(text) not in fixed):
             everything.append(text)
             if depth:
                 inside.append(text)
@@ -291,7 +301,12 @@ def extract(page: str, element: str, fixed: Collection[str] = ()) -> list[str]:
             end_block()
             if kind == "open" and aside:
                 skipped = 1
-            elif depth:
+                continue
+            if article:
+                article += 1 if kind == "open" else -1
+            elif kind == "open" and (value.split(".", 1)[0] == "article" or value == element and _ARTICLE_NAMES.search(value)):
+                article = 1
+            if depth:
                 depth += 1 if kind == "open" else -1
             elif kind == "open" and value == element:
                 depth, seen = 1, True
@@ -367,8 +382,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     """``id_col``, ``url_col``, ``text`` and ``blocks`` of every page, read by its host's wrapper.
 
     ``text`` is the article's blocks joined by line feeds, empty if there are
-    none or the page is null. Texts that all pages of a host have are no part of
-    its articles. Pages without a host share one wrapper. Repeated
+    none or the page is null. Texts that all pages of a host have are left out
+    where no element is marked as the article. Pages without a host share one wrapper. Repeated
     rows are read alike; other columns are ignored.
     """
     elements = infer_wrappers(pages, url_col, html_col).select(F.col("host").alias("its_host"), "element", "fixed")
