@@ -6,11 +6,13 @@ saves work: whatever it lets through is checked exactly afterwards.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2 ** BITS bits: 4 MB to send to each executor.
+# 2 ** BITS bits: at most 4 MB to send to each executor.
 BITS = 25
 
 
@@ -28,3 +30,12 @@ def admits(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of ``hashes`` the table lets through."""
     place = hashes >> np.uint64(64 - BITS)
     return (table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def packed(table: np.ndarray | None) -> bytes | None:
+    """The table as it is sent to tasks: one with few members takes little room."""
+    return None if table is None else zlib.compress(table.tobytes(), 1)
+
+
+def unpacked(sent: bytes | None) -> np.ndarray | None:
+    return None if sent is None else np.frombuffer(zlib.decompress(sent), np.uint64)

@@ -200,9 +200,10 @@ def _apart(members: DataFrame) -> DataFrame:
 
 def _sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """``id`` and ``members``, the full sets of all nodes that share a bucket."""
-    wanted = hashed_filter.build(members.select(F.xxhash64("node").alias("hash")))
+    sent = hashed_filter.packed(hashed_filter.build(members.select(F.xxhash64("node").alias("hash"))))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = hashed_filter.unpacked(sent)
         for batch in batches:
             batch = batch.filter(pa.array(hashed_filter.admits(wanted, batch.column(2).to_numpy().view(np.uint64))))
             at = 0

@@ -107,15 +107,18 @@ def _counter(step: int, words_too: bool, now: np.ndarray | None, before: np.ndar
 
     The phrase without words counts all words of a language.
     """
+    sent = hashed_filter.packed(now), hashed_filter.packed(before)
+    begun = now is not None
+
     def admitted(table: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         return hashed_filter.admits(table, shorter[:-1]) & hashed_filter.admits(table, shorter[1:])
 
-    def phrases(words: Words, seeds: np.ndarray) -> Iterator[np.ndarray]:
+    def phrases(words: Words, seeds: np.ndarray, now: np.ndarray | None, before: np.ndarray | None) -> Iterator[np.ndarray]:
         shorter = words.runs(1, seeds)
         if words_too:
             yield shorter
             yield mix(seeds)[words.text]
-        if now is None:
+        if not begun:
             return
         for length in range(2, LONGEST + 1):
             if len(shorter) < 2:
@@ -132,11 +135,12 @@ def _counter(step: int, words_too: bool, now: np.ndarray | None, before: np.ndar
             hashes, n = np.unique(np.concatenate(found), return_counts=True)
             return _packed(hashes, n, np.full(len(n), step))
 
+        now, before = map(hashed_filter.unpacked, sent)
         found, held = [], 0
         for batch in batches:
             seeds = _seeds(batch.column(0))
             for words in _SPLITTER.words(batch.column(1)):
-                for hashes in phrases(words, seeds):
+                for hashes in phrases(words, seeds, now, before):
                     found.append(hashes)
                     held += len(hashes)
                 if held > _HELD:
@@ -172,14 +176,17 @@ def frequent_phrases(texts: DataFrame, least: int, shards: int) -> DataFrame:
 
 def _speller(frequent: np.ndarray) -> Callable:
     """The words of all phrases that the table admits, once for each portion of text."""
+    sent = hashed_filter.packed(frequent)
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = hashed_filter.unpacked(sent)
         for batch in batches:
             seeds, languages = _seeds(batch.column(0)), batch.column(0)
             for words in _SPLITTER.words(batch.column(1)):
                 data = words.data.tobytes().lower()
                 for length in range(2, LONGEST + 1):
                     runs = words.runs(length, seeds)
-                    places = np.flatnonzero((runs != 0) & hashed_filter.admits(frequent, runs))
+                    places = np.flatnonzero((runs != 0) & hashed_filter.admits(table, runs))
                     hashes, first = np.unique(runs[places], return_index=True)
                     first = places[first]
                     spans = zip(words.start[first].tolist(), words.end[first + length - 1].tolist())
