@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import data_root
 from vacancyscope.operators import details as det
 from vacancyscope.operators import listing, reports, snapshots, stats
+from vacancyscope.plans import jobs
 from vacancyscope.sources import tables
 
 
@@ -78,3 +79,23 @@ def test_one_load_snapshot_pushes_the_load_filter_into_both_scans(spark, folder,
     details = [s for s in scans if "fetch_seq#" in s]
     assert pages and details
     assert all(f"EqualTo(load_id,{load_id})" in s for s in pages + details)
+
+
+@pytest.mark.parametrize("job", [jobs.skill_demand_per_load, jobs.skill_report_per_load, jobs.skill_demand_by_keyword])
+def test_skills_per_load_read_details_once(spark, tables_dir, job, monkeypatch):
+    counted = []
+    tally = stats.skill_tally
+
+    def counting(*args):
+        counted.append(tally(*args))
+        return counted[-1]
+
+    monkeypatch.setattr(stats, "skill_tally", counting)
+    found = job(spark, tables_dir)
+    # The tally is built once from one scan; the result reads only its checkpoint.
+    assert [plan_text(built).count("/details.parquet") for built in counted] == [1]
+    assert "/details.parquet" not in plan_text(found)
+
+
+def plan_text(df):
+    return df._jdf.queryExecution().optimizedPlan().toString() + "".join(f for f in df.inputFiles())

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancyscope.workspace import ensure_checkpoint_dir
+
 LABEL_FIELDS = ("schedule", "experience")
 
 
@@ -137,7 +139,12 @@ def demand_from_tally(tally: DataFrame, group_cols: Sequence[str] = ()) -> DataF
 def skill_demand(vacancies: DataFrame, group_cols: Sequence[str] = (),
                  strict: bool = False) -> DataFrame:
     """Skill demand: ``keyword string, count double`` (plus ``group_cols`` first)."""
-    return demand_from_tally(skill_tally(vacancies, group_cols, strict), group_cols)
+    tally = skill_tally(vacancies, group_cols, strict)
+    if group_cols:
+        # Both sides of the join read the small tally; without the checkpoint each would build it from the vacancies.
+        ensure_checkpoint_dir(vacancies.sparkSession)
+        tally = tally.checkpoint()
+    return demand_from_tally(tally, group_cols)
 
 
 def all_stats(vacancies: DataFrame, strict: bool = False) -> DataFrame:
