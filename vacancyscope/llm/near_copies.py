@@ -8,9 +8,10 @@ bins of a band meet in a bucket.
 
 In each bucket a few members are hubs, and every other member forms a candidate
 pair with the hubs alone: a star, whose edges grow with the bucket and not with
-its square. Candidates are confirmed on their full sets. Members that are still
-apart from others in their bucket are the hubs of further rounds, more of them
-each time, until all of them have been compared, so no link in a bucket is lost.
+its square. Short sketches rule out candidates that cannot be similar; the rest
+are confirmed on their full sets. Members that are still apart from others in
+their bucket are the hubs of further rounds, more of them each time, until all
+of them have been compared, so no link in a bucket is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from vacancyscope.llm.word_runs import Splitter, Words
 
 # Members of one bucket are dealt to so many tasks; its hubs go to each of them.
 SLOTS = 8
+# Words of 64 bits in a set's sketch.
+SKETCH = 8
 
 
 def bands_needed(similarity: float, rows: int, miss: float) -> int:
@@ -86,6 +89,16 @@ def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return text[new], runs[new]
 
 
+def sketches(text: np.ndarray, members: np.ndarray, texts: int) -> np.ndarray:
+    """For each bit of each set's sketch, whether an odd number of its members fall on it.
+
+    Two sets' sketches differ in no more bits than there are members that only one of the sets has.
+    """
+    bits = 64 * SKETCH
+    odd = np.bincount(text * bits + (members % np.uint64(bits)).astype(np.int64), minlength=texts * bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(texts, SKETCH)
+
+
 # Only ASCII white space separates words.
 _SPLITTER = Splitter(b" \t\n\x0b\x0c\r")
 
@@ -154,23 +167,28 @@ def _links(texts: DataFrame, places: DataFrame, percent: int, width: int) -> Dat
                .select("bucket", "node", "size", F.col("node").alias("component"), F.lit(False).alias("used"),
                        F.lit(True).alias("apart"), F.xxhash64("node").alias("turn")).checkpoint())
     sets = _sets(texts, members, width).checkpoint()
+    sketched = sets.select(F.col("id").alias("sketched"), "sketch")
     links = compared = None
     hubs_each = 1
     while True:
         order = Window.partitionBy("bucket").orderBy("turn", "node")
         hubs = (members.filter("apart and not used")
                 .withColumn("at", F.row_number().over(order)).filter(F.col("at") <= hubs_each)
+                .join(sketched, F.col("node") == F.col("sketched"))
                 .select(F.col("bucket").alias("in"), F.col("node").alias("hub"), F.col("size").alias("hub_size"),
-                        F.col("component").alias("hub_component")).checkpoint())
+                        F.col("sketch").alias("hub_sketch"), F.col("component").alias("hub_component")).checkpoint())
         if compared is not None and hubs.isEmpty():
             return links
         # The members of a large bucket are dealt to several tasks, its few hubs go to each.
         spread = hubs.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
         slot = F.pmod("turn", F.lit(SLOTS)).cast("int")
-        # Sets of too different sizes cannot be similar.
-        pairs = (members.join(spread, (F.col("bucket") == F.col("in")) & (slot == F.col("slot")))
+        differing = sum(F.bit_count(F.col("sketch")[at].bitwiseXOR(F.col("hub_sketch")[at])) for at in range(SKETCH))
+        # Sets of too different sizes cannot be similar, nor can those with too many members of their own.
+        pairs = (members.join(sketched, F.col("node") == F.col("sketched"))
+                 .join(spread, (F.col("bucket") == F.col("in")) & (slot == F.col("slot")))
                  .filter((F.col("component") != F.col("hub_component"))
-                         & (100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")))
+                         & (100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size"))
+                         & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("hub_size"))))
                  .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -199,7 +217,7 @@ def _apart(members: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """``id`` and ``members``, the full sets of all nodes that share a bucket."""
+    """``id``, ``members`` and ``sketch``: the full sets of all nodes that share a bucket."""
     sent = hashed_filter.packed(hashed_filter.build(members.select(F.xxhash64("node").alias("hash"))))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,12 +228,14 @@ def _sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
             for texts, text, runs in _portions(batch.column(1), width):
                 ends = np.append(0, np.cumsum(np.bincount(text, minlength=texts))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, texts), pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64)))],
-                    ["id", "members"])
+                    [batch.column(0).slice(at, texts), pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(np.arange(texts + 1, dtype=np.int32) * SKETCH),
+                                              pa.array(sketches(text, runs, texts).ravel()))],
+                    ["id", "members", "sketch"])
                 at += texts
 
     return (texts.filter("id is not null").select("id", "body", F.xxhash64("id").alias("hash"))
-            .mapInArrow(build, "id long, members array<long>").distinct())
+            .mapInArrow(build, "id long, members array<long>, sketch array<long>").distinct())
 
 
 def _similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
