@@ -68,6 +68,14 @@ def test_skill_stat_stream_resumes_without_loss_or_doubles(spark, source, tmp_di
     assert rows_of(got) == rows_of(stats.skill_demand(tables.read_vacancies(spark, folder)))
 
 
+def test_current_stats_stream_equals_a_recount_of_latest_records(spark, source, tmp_dir):
+    folder, out = source
+    _run_twice(spark, out, ["details"],
+               lambda s: stream_stats.start_current_stats(s["details"], tmp_dir + "/current", tmp_dir + "/cp"), tmp_dir, _pattern)
+    latest = det.latest_detail_per_id(tables.read_details(spark, folder))
+    assert rows_of(stream_stats.read_current_stats(spark, tmp_dir + "/current")) == rows_of(stats.all_stats(latest))
+
+
 def test_listed_ids_stream_handles_late_and_repeated_pages(spark, source, tmp_dir):
     folder, out = source
     loads = tables.read_loads(spark, folder)

@@ -83,7 +83,8 @@ def search_page_rejects(search_pages: DataFrame) -> DataFrame:
 def kept_pages(loads: DataFrame, search_pages: DataFrame) -> DataFrame:
     """The pages each load reads before its per-day stop.
 
-    Returns ``load_id, day, page, item_ids`` with one row per kept page.
+    Returns ``load_id, day, page, item_ids`` with one row per kept page, and
+    ``last_page``, the last one that the day's page 0 allows.
     Re-landed copies are removed first, with map-side partial aggregation,
     so even a page landed a huge number of times reaches the window once.
     """
@@ -100,7 +101,7 @@ def kept_pages(loads: DataFrame, search_pages: DataFrame) -> DataFrame:
     )
     last = F.greatest(F.coalesce(F.col("_last"), F.lit(0)), F.lit(0))
     return (ranked.where((F.col("page") == F.col("_rank") - 1) & (F.col("page") <= last))
-            .select(*PAGE_KEY, "item_ids"))
+            .select(*PAGE_KEY, "item_ids", last.alias("last_page")))
 
 
 def page_cutoff(loads: DataFrame, search_pages: DataFrame) -> DataFrame:

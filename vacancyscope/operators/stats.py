@@ -147,12 +147,12 @@ def skill_demand(vacancies: DataFrame, group_cols: Sequence[str] = (),
     return demand_from_tally(tally, group_cols)
 
 
-def all_stats(vacancies: DataFrame, strict: bool = False) -> DataFrame:
-    """All three statistics from one scan and one aggregation.
+def stat_entries(strict: bool = False) -> Column:
+    """What one vacancy adds to the three statistics: an array of ``stat`` and ``name``.
 
-    Returns ``stat, keyword, count double`` with ``stat`` one of
-    ``skill``, ``schedule`` or ``experience``.  ``strict=True`` fails the
-    job on a present label or skill element without a name.
+    Beside ``skill``, ``schedule`` and ``experience``, a ``skill_base`` entry
+    without a name stands for a skill list. ``strict=True`` fails on a present
+    label or skill element without a name.
     """
     def label(stat: str) -> Column:
         name = F.col(stat)["name"]
@@ -172,14 +172,12 @@ def all_stats(vacancies: DataFrame, strict: bool = False) -> DataFrame:
         F.concat(F.array(skill_marker),
                  F.transform("key_skills", lambda s: F.struct(F.lit("skill").alias("stat"),
                                                               skill_name(s).alias("name")))))
-    entries = F.concat(F.coalesce(skills, F.array().cast("array<struct<stat:string,name:string>>")),
-                       label("schedule"), label("experience"))
-    # ``stat`` comes back as an aggregate output so the branch filters below
-    # are not pushed under the aggregation: all branches reuse one shuffle.
-    tally = (vacancies.select(F.explode(entries).alias("e"))
-             .where((F.col("e")["stat"] == "skill_base") | F.col("e")["name"].isNotNull())
-             .groupBy(F.col("e")["stat"].alias("_stat_key"), F.col("e")["name"].alias("keyword"))
-             .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("e")["stat"]).alias("stat")))
+    return F.concat(F.coalesce(skills, F.array().cast("array<struct<stat:string,name:string>>")),
+                    label("schedule"), label("experience"))
+
+
+def stats_from_tally(tally: DataFrame) -> DataFrame:
+    """All three statistics from ``stat, keyword, n``, the number of each of the :func:`stat_entries`."""
     base = tally.where(F.col("stat") == "skill_base").select(F.col("n").alias("_lists"))
     skills_out = (tally.where(F.col("stat") == "skill").crossJoin(F.broadcast(base))
                   .select("stat", "keyword", percent(F.col("n"), F.col("_lists")).alias("count")))
@@ -188,6 +186,22 @@ def all_stats(vacancies: DataFrame, strict: bool = False) -> DataFrame:
     return skills_out.unionByName(labels_out)
 
 
+def all_stats(vacancies: DataFrame, strict: bool = False) -> DataFrame:
+    """All three statistics from one scan and one aggregation.
+
+    Returns ``stat, keyword, count double`` with ``stat`` one of
+    ``skill``, ``schedule`` or ``experience``.  ``strict=True`` fails the
+    job on a present label or skill element without a name.
+    """
+    # ``stat`` comes back as an aggregate output so the branch filters on the
+    # tally are not pushed under the aggregation: all branches reuse one shuffle.
+    tally = (vacancies.select(F.explode(stat_entries(strict)).alias("e"))
+             .where((F.col("e")["stat"] == "skill_base") | F.col("e")["name"].isNotNull())
+             .groupBy(F.col("e")["stat"].alias("_stat_key"), F.col("e")["name"].alias("keyword"))
+             .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("e")["stat"]).alias("stat")))
+    return stats_from_tally(tally)
+
+
 def strict_label_violations(vacancies: DataFrame) -> DataFrame:
     """Present labels that lack a name: ``id, field, position``.
 

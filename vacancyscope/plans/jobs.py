@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from vacancyscope.operators import details as det
 from vacancyscope.operators import impute
 from vacancyscope.operators import listing
+from vacancyscope.operators import market
+from vacancyscope.operators import progress
 from vacancyscope.operators import related
 from vacancyscope.operators import reports
 from vacancyscope.operators import sketches
@@ -418,6 +420,21 @@ def salary_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.replace_table(spark, found, _stats_root(spark, "salary_stat") + "/salary", found.schema)
 
 
+def employer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employer's vacancies, share of the market, number of places and most demanded skills."""
+    return market.employer_profile(tables.read_vacancies(spark, tables_dir))
+
+
+def skill_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each skill's demand month by month, with its change from the month before."""
+    return market.skill_trend(tables.read_vacancies(spark, tables_dir))
+
+
+def load_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests made, pages landed and kept, ids listed, details usable and rejected, for every load run."""
+    return progress.load_progress(*_landed(spark, tables_dir))
+
+
 # --- approximate statistics ------------------------------------------------------------
 
 def approx_distinct_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -522,6 +539,14 @@ def stream_load_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_ingest.read_snapshots(spark, run + "/snapshots", listed)
 
 
+def stream_current_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep all three statistics current while vacancies are fetched again; returns them as stored."""
+    run = _stream_run(spark, "stream_current_stats")
+    details = stream_sources.read_table_stream(spark, tables_dir, "details")
+    stream_sources.run_until_caught_up(stream_stats.start_current_stats(details, run + "/current", run + "/checkpoint"))
+    return stream_stats.read_current_stats(spark, run + "/current")
+
+
 # --- imputation -----------------------------------------------------------------------------
 
 def impute_experience_level(spark: SparkSession, tables_dir: str) -> DataFrame:
