@@ -172,8 +172,8 @@ def _links(texts: DataFrame, places: DataFrame, percent: int, width: int) -> Dat
     hubs_each = 1
     while True:
         order = Window.partitionBy("bucket").orderBy("turn", "node")
-        hubs = (members.filter("apart and not used")
-                .withColumn("at", F.row_number().over(order)).filter(F.col("at") <= hubs_each)
+        waiting = members.filter("apart and not used").withColumn("at", F.row_number().over(order))
+        hubs = (waiting.filter(F.col("at") <= hubs_each)
                 .join(sketched, F.col("node") == F.col("sketched"))
                 .select(F.col("bucket").alias("in"), F.col("node").alias("hub"), F.col("size").alias("hub_size"),
                         F.col("sketch").alias("hub_sketch"), F.col("component").alias("hub_component")).checkpoint())
@@ -196,12 +196,14 @@ def _links(texts: DataFrame, places: DataFrame, percent: int, width: int) -> Dat
         compared = pairs if compared is None else compared.union(pairs)
         found = _similar(sets, pairs, percent).checkpoint()
         links = found if links is None else links.union(found)
+        if waiting.filter(F.col("at") > hubs_each).isEmpty():
+            return links
         components = connected_components(links).withColumnRenamed("node", "of")
         members = _apart(members.join(components, F.col("node") == F.col("of"), "left")
                          .join(hubs, (F.col("bucket") == F.col("in")) & (F.col("node") == F.col("hub")), "left")
                          .select("bucket", "node", "size", F.coalesce("root", "component").alias("component"),
                                  (F.col("used") | F.col("hub").isNotNull()).alias("used"), "turn")).checkpoint()
-        hubs_each *= 64
+        hubs_each *= 4096
 
 
 def _apart(members: DataFrame) -> DataFrame:
