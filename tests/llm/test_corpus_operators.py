@@ -39,6 +39,20 @@ def test_exact_copies(spark, odd):
     assert exact_dedup.mark_copies(odd.limit(0)).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark, odd):
+    rows = [(1, "A b"), (1, "alone"), (2, "a b"), (2, "a B"), (2, "other"), (3, "x"), (3, "x"), (None, "A B"), (None, "y"), (None, "Y"), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, text, "extra", 0) for i, text in rows], SCHEMA)
+    left = exact_dedup.drop_copies(docs).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in left) == [
+        (0, "y"), (1, "alone"), (2, "a b"), (2, "other"), (3, "x"), (5, "")]
+    texts = {ascii_lowered(r.text) for r in odd.select("text").collect()}
+    assert sorted(ascii_lowered(r.text) for r in exact_dedup.drop_copies(odd).select("text").collect()) == sorted(texts)
+
+
+def ascii_lowered(text):
+    return re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
+
+
 def test_secrets_match_python_expressions(spark, odd):
     # Made-up credentials.
     texts = ['password = "hunter22x", token:abc', "API_KEY=secret=abcdef12 é AKIA" + "B2" * 9, "0123456789abcdef" * 3,

@@ -52,11 +52,16 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without exact copies: of equal texts the greatest id stays, columns unchanged.
+    """The documents without exact copies: one row of each text stays, columns unchanged.
 
-    Only the ids of dropped rows are joined to ``docs``, so rows without an id
-    always stay.
+    It is a row with the greatest id; of several, also of repeated rows, any one.
+    A row without an id stays only if no copy has one. Rows that share an id but
+    not the text are different documents.
     """
-    dropped = (mark_copies(docs, id_col, text_col).filter(~F.col("kept"))
-               .select(F.col(id_col).alias("dropped_id")).distinct())
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    copies = (mark_copies(docs, id_col, text_col).filter("group_size > 1")
+              .select(F.unhex("text_sha256").alias("copied"), F.col("keep_id").alias("stays")).distinct())
+    rows = docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("row"), F.unhex(F.sha2(ascii_lower(docs[text_col]), 256)).alias("sha"))
+    alone = rows.join(copies, F.col("sha") == F.col("copied"), "left_anti").select("row")
+    chosen = (rows.join(copies, (F.col("sha") == F.col("copied")) & F.col("row")[id_col].eqNullSafe(F.col("stays")), "left_semi")
+              .groupBy("sha").agg(F.first("row").alias("row")).select("row"))
+    return alone.union(chosen).select("row.*")
