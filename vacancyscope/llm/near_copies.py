@@ -150,7 +150,7 @@ def near_copies(docs: DataFrame, percent: int = 85, width: int = 5, rows: int =
     # Documents with the same set are one node, named by the smallest id.
     nodes = (described.filter("print is not null and id is not null").groupBy("print", "size")
              .agg(F.min("id").alias("node"), F.first("buckets").alias("buckets")))
-    links = _links(texts, nodes.select("node", "size", F.explode("buckets").alias("bucket")), percent, width)
+    links = _links(texts, nodes.select("node", "size", F.explode("buckets").alias("bucket")), percent, width, bands, rows)
     components = connected_components(links)
     named = (nodes.select("print", "node").join(components.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left")
              .select(F.col("print").alias("its_print"), F.coalesce("root", "node").alias("component")))
@@ -160,14 +160,14 @@ def near_copies(docs: DataFrame, percent: int = 85, width: int = 5, rows: int =
                     F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")))
 
 
-def _links(texts: DataFrame, places: DataFrame, percent: int, width: int) -> DataFrame:
+def _links(texts: DataFrame, places: DataFrame, percent: int, width: int, bands: int, rows: int) -> DataFrame:
     """Pairs ``a``, ``b`` of nodes that connect all nodes whose sets are similar and which share a bucket."""
     shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = (places.join(shared, "bucket")
                .select("bucket", "node", "size", F.col("node").alias("component"), F.lit(False).alias("used"),
                        F.lit(True).alias("apart"), F.xxhash64("node").alias("turn")).checkpoint())
-    sets = _sets(texts, members, width).checkpoint()
-    sketched = sets.select(F.col("id").alias("sketched"), "sketch")
+    sets = _sets(texts, members, width, bands, rows).checkpoint()
+    sketched = sets.select(F.col("id").alias("sketched"), "sketch", "buckets")
     links = compared = None
     hubs_each = 1
     while True:
@@ -176,19 +176,23 @@ def _links(texts: DataFrame, places: DataFrame, percent: int, width: int) -> Dat
         hubs = (waiting.filter(F.col("at") <= hubs_each)
                 .join(sketched, F.col("node") == F.col("sketched"))
                 .select(F.col("bucket").alias("in"), F.col("node").alias("hub"), F.col("size").alias("hub_size"),
-                        F.col("sketch").alias("hub_sketch"), F.col("component").alias("hub_component")).checkpoint())
+                        F.col("sketch").alias("hub_sketch"), F.col("buckets").alias("hub_buckets"),
+                        F.col("component").alias("hub_component")).checkpoint())
         if compared is not None and hubs.isEmpty():
             return links
         # The members of a large bucket are dealt to several tasks, its few hubs go to each.
         spread = hubs.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
         slot = F.pmod("turn", F.lit(SLOTS)).cast("int")
         differing = sum(F.bit_count(F.col("sketch")[at].bitwiseXOR(F.col("hub_sketch")[at])) for at in range(SKETCH))
+        # Similar sets share many buckets. The first is enough: unless links join the two, one of them becomes its hub.
+        once = F.lit(True) if compared is None else F.array_min(F.array_intersect("buckets", "hub_buckets")) == F.col("bucket")
         # Sets of too different sizes cannot be similar, nor can those with too many members of their own.
         pairs = (members.join(sketched, F.col("node") == F.col("sketched"))
                  .join(spread, (F.col("bucket") == F.col("in")) & (slot == F.col("slot")))
                  .filter((F.col("component") != F.col("hub_component"))
                          & (100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size"))
                          & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("hub_size"))))
+                 .filter(once)
                  .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -218,8 +222,8 @@ def _apart(members: DataFrame) -> DataFrame:
             .select("bucket", "node", "size", "component", "used", (F.col("component") != F.col("main")).alias("apart"), "turn"))
 
 
-def _sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """``id``, ``members`` and ``sketch``: the full sets of all nodes that share a bucket."""
+def _sets(texts: DataFrame, members: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
+    """``id``, ``members``, ``sketch`` and ``buckets``: the full sets of all nodes that share a bucket."""
     sent = hashed_filter.packed(hashed_filter.build(members.select(F.xxhash64("node").alias("hash"))))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,15 +233,16 @@ def _sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
             at = 0
             for texts, text, runs in _portions(batch.column(1), width):
                 ends = np.append(0, np.cumsum(np.bincount(text, minlength=texts))).astype(np.int32)
+                places = buckets(signatures(text, runs, texts, bands * rows), bands).view(np.int64)
+                fixed = [pa.ListArray.from_arrays(pa.array(np.arange(texts + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel()))
+                         for values in (sketches(text, runs, texts), places)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, texts), pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64))),
-                     pa.ListArray.from_arrays(pa.array(np.arange(texts + 1, dtype=np.int32) * SKETCH),
-                                              pa.array(sketches(text, runs, texts).ravel()))],
-                    ["id", "members", "sketch"])
+                    [batch.column(0).slice(at, texts), pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64))), *fixed],
+                    ["id", "members", "sketch", "buckets"])
                 at += texts
 
     return (texts.filter("id is not null").select("id", "body", F.xxhash64("id").alias("hash"))
-            .mapInArrow(build, "id long, members array<long>, sketch array<long>").distinct())
+            .mapInArrow(build, "id long, members array<long>, sketch array<long>, buckets array<long>").distinct())
 
 
 def _similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
