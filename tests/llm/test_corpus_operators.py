@@ -8,8 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from vacancyscope.llm import (exact_dedup, jaccard_join, license_scan, line_quality, packing, page_text, piece_encoding,
-                              repeated_spans, secret_scan, vector_search)
+from vacancyscope.llm import (exact_dedup, jaccard_join, license_scan, line_quality, near_copies, packing, page_text,
+                              piece_encoding, repeated_spans, secret_scan, vector_search)
 from vacancyscope.llm.jobs import tokenizer_path
 from vacancyscope.llm.shingles import shingles
 
@@ -105,6 +105,32 @@ def test_no_pair_at_the_threshold_is_missed(spark):
     assert found == {i: (i - (i + 1) % 2, 1) for i in range(1, 1201)}
 
 
+def test_only_sets_with_a_possible_partner_are_compared_whole(spark, monkeypatch):
+    rng = random.Random(7)
+    # Every text holds the same short passage, so nearly all meet in some bucket; the last two alone are similar.
+    texts = [" ".join([PROSE] + [str(rng.getrandbits(60)) for _ in range(60)]) for _ in range(60)]
+    texts.append(texts[-1] + " end")
+    whole, build = [], jaccard_join._sets
+    monkeypatch.setattr(jaccard_join, "_sets", lambda texts, nodes, width: whole.extend(
+        r.node for r in nodes.collect()) or build(texts, nodes, width))
+    found = {r.doc_id: (r.class_id, r.n_links) for r in jaccard_join.similar_texts(documents(spark, *texts)).collect()}
+    assert sorted(whole) == [60, 61]
+    assert found == {i: (i, 0) for i in range(1, 60)} | {60: (60, 1), 61: (60, 1)}
+
+
+def test_sketches_rule_out_no_similar_sets():
+    rng = np.random.default_rng(8)
+    for size in (1, 5, 40, 300, 5000):
+        base = rng.integers(0, 2 ** 64, size, np.uint64)
+        sets = [np.unique(base[:size - int(size * part)]) for part in (0, 0.05, 0.1, 0.2, 0.5)]
+        rows = [(node, node % 2, [7], len(s), near_copies.sketches(np.zeros(len(s), np.int64), s, 1).tobytes())
+                for node, s in enumerate(sets)]
+        for low, high in ((0, 0), (0, 1)):
+            similar = {a for a, s in enumerate(sets) for b, t in enumerate(sets) if a != b and (low == high or (a - b) % 2)
+                       and len(np.intersect1d(s, t)) >= 0.8 * len(np.union1d(s, t))}
+            assert similar <= {place[3] for place in jaccard_join._possible((7, low, high), rows, 0.8)}
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd):
     import sentencepiece
 

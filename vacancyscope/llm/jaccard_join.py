@@ -5,7 +5,9 @@ about one of its members, those picked name the next part, and sets that picked
 the same members in a row meet in one bucket. Sets that share most of their
 members are likely to meet, others seldom are. Runs with new random orders are
 repeated until a pair at the threshold is missed with no more than the allowed
-chance. All sets that meet in a bucket are then compared exactly.
+chance. Sets that meet in a bucket are first compared by their sizes and short
+sketches, which rule out most pairs by chance and never a similar one. Only sets
+with a possible partner are sent to their buckets and compared exactly.
 
 Texts with the same words are one text here. A bucket larger than a block is
 compared block by block, so thousands of near copies spread over many tasks,
@@ -18,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancyscope import workspace
+from vacancyscope.llm import hashed_filter
 from vacancyscope.llm.arrow_groups import sorted_groups
 from vacancyscope.llm.components import connected_components
+from vacancyscope.llm.near_copies import sketches
 from vacancyscope.llm.shingles import mix, shingles
 
 DEPTH = 3
@@ -77,21 +82,44 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _linked(bucket: int, rows: list[tuple], threshold: float) -> Iterator[tuple[int, int, int]]:
+def _first_met(key: tuple[int, int, int], rows: list[tuple], similar: np.ndarray) -> np.ndarray:
+    """The pairs of ``similar`` that belong to these two blocks of a bucket, the first bucket that both sets share.
+
+    ``rows`` start with the node, its block here and all its buckets.
+    """
+    bucket, low, high = key
+    np.fill_diagonal(similar, False)
+    if low < high:
+        blocks = np.array([row[1] for row in rows])
+        similar &= blocks[:, None] != blocks[None, :]
+    if similar.any():
+        earlier = [np.array([b for b in row[2] if b < bucket], np.int64) for row in rows]
+        similar &= common_counts(earlier) == 0
+    return similar
+
+
+def _possible(key: tuple[int, int, int], rows: list[tuple], threshold: float) -> Iterator[tuple[int, int, int, int, int]]:
+    """Places of the sets that may be similar to one they first meet here: the key, the node and its block."""
+    sizes = np.array([row[3] for row in rows])
+    bits = np.unpackbits(np.frombuffer(b"".join(row[4] for row in rows), np.uint8).reshape(len(rows), -1), axis=1)
+    bits = bits.astype(np.float32)
+    ones = bits.sum(axis=1)
+    # No more members than these are sure to be in one of two sets alone.
+    apart = np.maximum(ones[:, None] + ones[None, :] - 2 * (bits @ bits.T), np.abs(sizes[:, None] - sizes[None, :]))
+    similar = apart * (1 + threshold) <= (1 - threshold) * (sizes[:, None] + sizes[None, :]) + 1e-2
+    found = _first_met(key, rows, similar).any(axis=1)
+    return ((*key, row[0], row[1]) for row, some in zip(rows, found) if some)
+
+
+def _linked(key: tuple[int, int, int], rows: list[tuple], threshold: float) -> Iterator[tuple[int, int, int]]:
     """Links first met in this bucket: (node, number of links, smallest node it is connected to here)."""
     nodes = np.array([row[0] for row in rows])
-    blocks = np.array([row[1] for row in rows])
-    sets = [np.frombuffer(row[2], np.uint64) for row in rows]
+    sets = [np.frombuffer(row[3], np.uint64) for row in rows]
     sizes = np.array([len(s) for s in sets])
     common = common_counts(sets)
     # common / (a + b - common) >= threshold, without dividing
     similar = common * (1 + threshold) >= threshold * (sizes[:, None] + sizes[None, :]) - 1e-3
-    np.fill_diagonal(similar, False)
-    if len(set(blocks.tolist())) > 1:
-        similar &= blocks[:, None] != blocks[None, :]
-    if similar.any():
-        earlier = [np.array([b for b in row[3] if b < bucket], np.int64) for row in rows]
-        similar &= common_counts(earlier) == 0
+    similar = _first_met(key, rows, similar)
     roots = nodes.copy()
     while True:
         near = np.minimum(roots, np.where(similar, roots[None, :], np.iinfo(np.int64).max).min(axis=1))
@@ -118,30 +146,28 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints, paths = [], []
+            prints, paths, sizes, drawn = [], [], [], []
             for text in batch.column(1):
                 words = (text.as_py() or "").lower().split()
+                runs_of_words = shingles(words, width)
                 prints.append(hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest())
-                paths.append(chosen_paths(shingles(words, width), threshold, runs).view(np.int64))
+                paths.append(chosen_paths(runs_of_words, threshold, runs).view(np.int64))
+                sizes.append(len(runs_of_words))
+                drawn.append(sketches(np.zeros(len(runs_of_words), np.int64), runs_of_words, 1).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(prints, pa.binary()), pa.array(paths, pa.list_(pa.int64()))],
-                ["id", "print", "paths"])
+                [batch.column(0).cast(pa.int64()), pa.array(prints, pa.binary()), pa.array(paths, pa.list_(pa.int64())),
+                 pa.array(sizes, pa.int64()), pa.array(drawn, pa.binary())], ["id", "print", "paths", "size", "sketch"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found():
-            for (bucket, *_), rows in sorted_groups(batches, 3):
-                if len(rows) > 1:
-                    yield from _linked(bucket, rows, threshold)
-        yield from _as_batches(found(), ["node", "links", "root"])
+    def rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (place for key, rows in sorted_groups(batches, 3) if len(rows) > 1 for place in _possible(key, rows, threshold))
+        yield from _as_batches(found, {"bucket": pa.int64(), "low": pa.int32(), "high": pa.int32(), "node": pa.int64(), "own": pa.int32()})
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles((text.as_py() or "").lower().split(), width).tobytes() for text in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.binary())],
-                                             ["node", "buckets", "members"])
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (link for key, rows in sorted_groups(batches, 3) if len(rows) > 1 for link in _linked(key, rows, threshold))
+        yield from _as_batches(found, {"node": pa.int64(), "links": pa.int64(), "root": pa.int64()})
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")).filter("id is not null")
-    described = texts.mapInArrow(describe, "id long, print binary, paths array<long>").checkpoint()
+    described = texts.mapInArrow(describe, "id long, print binary, paths array<long>, size long, sketch binary").checkpoint()
     distinct = described.groupBy("print").agg(F.min("id").alias("node"), F.first("paths").alias("paths"))
     places = distinct.select("node", F.explode("paths").alias("bucket"))
     # Buckets with the same members compare the same pairs: one of them is enough.
@@ -153,17 +179,23 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
     blocks = F.ceil(F.col("size") / block).cast("int")
     placed = (places.join(buckets, F.col("bucket") == F.col("kept"))
               .groupBy("node").agg(F.collect_set(F.struct("bucket", blocks.alias("blocks"))).alias("buckets")))
-    sets = (texts.join(placed, F.col("id") == F.col("node")).select("node", "buckets", "body")
-            .mapInArrow(members, "node long, buckets array<struct<bucket:long,blocks:int>>, members binary"))
     own = F.pmod(F.hash("node"), F.col("place.blocks"))
-    met = (sets.withColumn("place", F.explode("buckets"))
+    keys = ["bucket", "low", "high"]
+    met = (described.select("id", "size", "sketch").join(placed, F.col("id") == F.col("node"))
+           .withColumn("place", F.explode("buckets"))
            .withColumn("own", own)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("place.blocks") - 1)))
            .select(F.col("place.bucket").alias("bucket"), F.least("own", "other").alias("low"),
-                   F.greatest("own", "other").alias("high"), "node", "own", "members",
-                   F.col("buckets.bucket").alias("all_buckets")))
-    keys = ["bucket", "low", "high"]
-    links = (met.repartition(*keys).sortWithinPartitions(*keys)
+                   F.greatest("own", "other").alias("high"), "node", "own", F.col("buckets.bucket").alias("all_buckets"),
+                   "size", "sketch"))
+    possible = (met.repartition(*keys).sortWithinPartitions(*keys)
+                .mapInArrow(rule_out, "bucket long, low int, high int, node long, own int")
+                .groupBy("node").agg(F.collect_set(F.struct(*keys, "own")).alias("places")).checkpoint())
+    sets = _sets(texts, possible, width).join(possible, F.col("id") == F.col("node"))
+    links = (sets.withColumn("place", F.explode("places"))
+             .select("place.bucket", "place.low", "place.high", "node", "place.own",
+                     F.array_distinct("places.bucket").alias("all_buckets"), "members")
+             .repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(compare, "node long, links long, root long").checkpoint())
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -178,15 +210,23 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
         F.lit(None).cast("long"), F.lit(None).cast("long"), F.lit(0).cast("long")))
 
 
-def _as_batches(rows: Iterator[tuple], names: list[str], size: int = 8192) -> Iterator[pa.RecordBatch]:
-    part = []
-    for row in rows:
-        part.append(row)
-        if len(part) == size:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], names)
-            part = []
-    if part:
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], names)
+def _sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """``id`` and ``members``: the sets of all rows whose id is a ``node``, and of few others."""
+    sent = hashed_filter.packed(hashed_filter.build(nodes.select(F.xxhash64("node").alias("hash"))))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = hashed_filter.unpacked(sent)
+        for batch in batches:
+            batch = batch.filter(pa.array(hashed_filter.admits(wanted, batch.column(2).to_numpy().view(np.uint64))))
+            sets = [shingles((text.as_py() or "").lower().split(), width).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "members"])
+
+    return texts.select("id", "body", F.xxhash64("id").alias("hash")).mapInArrow(build, "id long, members binary")
+
+
+def _as_batches(rows: Iterator[tuple], columns: dict[str, pa.DataType], size: int = 8192) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), columns.values())], list(columns))
 
 
 def drop_similar(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
