@@ -6,7 +6,9 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from vacancyscope.llm import jobs, near_copies, phrase_mining
 
@@ -78,6 +80,11 @@ def test_collocations_do_not_depend_on_the_shards(spark, corpus):
     assert one == five
 
 
+def test_code_that_counts_phrases_is_small_to_send():
+    assert len(cloudpickle.dumps(phrase_mining._counter(0, True, None, None))) < 100_000
+    assert len(cloudpickle.dumps(phrase_mining._speller(np.zeros(1 << 19, np.uint64)))) < 100_000
+
+
 def test_near_copies(spark, corpus):
     folder, rows = corpus
     sets = {}

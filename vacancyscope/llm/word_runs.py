@@ -58,6 +58,7 @@ class Splitter:
     """Finds the words that ``spaces`` and ``breaks`` (ASCII characters) separate; a break also ends a piece."""
 
     def __init__(self, spaces: bytes, breaks: bytes = b""):
+        self.separators = spaces, breaks
         self.kinds = np.zeros(256, np.uint8)
         self.kinds[list(spaces)], self.kinds[list(breaks)] = 1, 2
         letters = np.arange(256)
@@ -65,6 +66,10 @@ class Splitter:
         self.values = mix(letters.astype(np.uint64) + np.uint64(1))
         self.powers, self.undo = _powers(_BASE, PORTION), _powers(_UNDO, PORTION)
 
+    def __reduce__(self) -> tuple:
+        # The powers take 16 MB: each task makes its own, so that none are stored and sent with its code.
+        return Splitter, self.separators
+
     def words(self, texts: pa.Array, whole: bool = False) -> Iterator[Words]:
         """The words of a binary column, a portion at a time; null texts have none.
 
