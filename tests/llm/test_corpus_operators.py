@@ -217,6 +217,40 @@ def test_repeated_spans_match_brute_force(spark, odd):
     assert repeated_spans.repeated_spans(odd.limit(0)).count() == 0
 
 
+def shards_of_contexts(texts, width):
+    """All different contexts of every anchor, as they are cut from the texts."""
+    cuts = {(anchor, digest): text[start:start + windows + width - 1]
+            for text in texts for anchor, digest, start, windows in repeated_spans.contexts(text, width)}
+    return [(anchor, digest, 1, 0, cut) for (anchor, digest), cut in sorted(cuts.items())]
+
+
+def test_windows_in_common_are_found_wherever_the_anchor_stands():
+    rng = random.Random(3)
+    base = bytes(rng.choices(b"abcd", k=400))
+    texts = []
+    for _ in range(60):   # each differs from the others in a few places
+        text = bytearray(base)
+        for at in rng.sample(range(400), rng.randint(1, 8)):
+            text[at] = rng.choice(b"xyz")
+        texts.append(bytes(text))
+    cuts = shards_of_contexts(texts, 40)
+    times = Counter(window for *_, cut in cuts for window in {cut[i:i + 40] for i in range(len(cut) - 39)})
+    found = {(anchor, digest): {i for run in runs for i in range(run["first"], run["last"] + 1)}
+             for anchor, digest, _, runs, _ in repeated_spans._in_shard(cuts, 40)}
+    want = {(anchor, digest): {i for i in range(len(cut) - 39) if times[cut[i:i + 40]] > 1} for anchor, digest, _, _, cut in cuts}
+    assert found == want
+    assert any(want.values()) and not all(want.values())
+
+
+def test_texts_with_only_a_short_phrase_in_common_are_not_sorted(monkeypatch):
+    rng = random.Random(4)
+    texts = [bytes(rng.choices(b"abcdefgh", k=300)) + b"a phrase in all of them" + bytes(rng.choices(b"abcdefgh", k=300)) for _ in range(50)]
+    cuts = shards_of_contexts(texts, 200)
+    assert len({cut[0] for cut in cuts}) < len(cuts)
+    monkeypatch.setattr(repeated_spans, "equal_windows", None)
+    assert not any(runs for _, _, _, runs, _ in repeated_spans._in_shard(cuts, 200))
+
+
 def test_packed_sequences_hold_every_token_once(spark, odd):
     from tokenizers import Tokenizer
 

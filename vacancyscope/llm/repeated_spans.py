@@ -5,8 +5,9 @@ of the given length the 16 bytes with the smallest hash are its anchor, so equal
 windows have equal anchors. Neighbouring windows with one anchor form a context.
 Contexts that are equal as a whole are counted by their hashes; of contexts that
 share an anchor and differ, one copy of each is cut from its document. These
-cuts, grouped into shards by anchor, are sorted by suffix arrays with
-Larsson-Sadakane refinement, which shows the windows they have in common. An
+cuts are grouped into shards by anchor. Those that agree with another one around
+their anchor are sorted by suffix arrays with Larsson-Sadakane refinement, which
+shows the windows they have in common. An
 anchor with very many different contexts fills several shards; their sorted
 windows are then matched with each other.
 """
@@ -42,6 +43,9 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` bytes in a row."""
+    if len(data) > _PIECE + width - 1:
+        return np.concatenate([window_hashes(data[at:at + _PIECE + width - 1], width)
+                               for at in range(0, len(data) - width + 1, _PIECE)])
     up, down = _powers()
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)])])
     return mix((sums[width:] - sums[:-width]) * down[:len(data) - width + 1])
@@ -81,7 +85,7 @@ def equal_windows(data: np.ndarray, width: int) -> np.ndarray:
     first = np.zeros(len(data), np.uint64)
     for at in range(8):
         first = (first << np.uint64(8)) | padded[at:at + len(data)]
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     fresh = np.diff(first[order], prepend=~first[order[:1]]) != 0
     rank = np.empty(len(data) + width, np.int64)
     rank[len(data):] = -1
@@ -94,7 +98,8 @@ def equal_windows(data: np.ndarray, width: int) -> np.ndarray:
         if not len(open_):
             break
         group, then = rank[open_], rank[open_ + step]
-        order = np.lexsort((then, group))
+        # One number for each pair sorts far faster than two columns.
+        order = np.argsort(group * (len(data) + 1) + then + 1)
         open_, group, then = open_[order], group[order], then[order]
         place = np.arange(len(open_))
         new_group = np.diff(group, prepend=-2) != 0
@@ -110,20 +115,49 @@ def _runs(flags: np.ndarray) -> list[dict]:
     return [{"first": int(a), "last": int(b) - 1} for a, b in zip(edges[::2], edges[1::2])]
 
 
+def _may_repeat(anchors: np.ndarray, data: np.ndarray, begins: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """Which cuts may share a window with another cut of their anchor; ``data`` holds the cuts one after the other.
+
+    Equal windows have the anchor at the same place, so they agree in half of
+    their other bytes before it or after it. A cut that agrees with no other in
+    either half shares no window.
+    """
+    half = (width - GRAM + 1) // 2
+    found = np.flatnonzero(window_hashes(data, GRAM).view(np.int64) == np.repeat(anchors, sizes)[:len(data) - GRAM + 1])
+    of, first = np.unique(np.searchsorted(begins, found, "right") - 1, return_index=True)
+    place = found[first]
+    sides = window_hashes(data, half + GRAM)
+    alike = np.zeros(len(begins), bool)
+    for start in (place - half, place):
+        inside = np.flatnonzero((start >= begins[of]) & (start + half + GRAM <= begins[of] + sizes[of]))
+        _, side, times = np.unique(sides[start[inside]], return_inverse=True, return_counts=True)
+        alike[of[inside]] |= times[side] > 1
+    return alike
+
+
 def _in_shard(cuts: list[tuple], width: int) -> Iterator[tuple]:
-    """For (anchor, hash, parts, part, text) cuts: their windows that stand in another cut or twice in their own."""
-    data = np.frombuffer(b"".join(cut[4] for cut in cuts), np.uint8)
-    rank = equal_windows(data, width)
-    sizes = [len(cut[4]) for cut in cuts]
-    begins = np.cumsum([0, *sizes[:-1]])
-    whole = np.ones(len(data), bool)
-    for begin, size in zip(begins, sizes):
-        whole[begin + size - width + 1:begin + size] = False
-    twice = np.bincount(rank[whole], minlength=len(data))[rank] > 1
-    for (anchor, digest, parts, part, text), begin, size in zip(cuts, begins, sizes):
-        windows = slice(begin, begin + size - width + 1)
+    """For (anchor, hash, parts, part, text) cuts: their windows that stand in another cut.
+
+    Two windows of one cut are never equal: both have their anchor in the same spot.
+    """
+    def joined(cuts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes = np.array([len(cut[4]) for cut in cuts], np.int64)
+        return np.frombuffer(b"".join(cut[4] for cut in cuts), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+    alike = _may_repeat(np.array([cut[0] for cut in cuts], np.int64), *joined(cuts), width)
+    runs: list[list[dict]] = [[] for _ in cuts]
+    if alike.any():
+        data, begins, sizes = joined([cuts[at] for at in np.flatnonzero(alike)])
+        rank = equal_windows(data, width)
+        whole = np.ones(len(data), bool)
+        for begin, size in zip(begins, sizes):
+            whole[begin + size - width + 1:begin + size] = False
+        twice = np.bincount(rank[whole], minlength=len(data))[rank] > 1
+        for at, begin, size in zip(np.flatnonzero(alike), begins, sizes):
+            runs[at] = _runs(twice[begin:begin + size - width + 1])
+    for (anchor, digest, parts, part, text), found in zip(cuts, runs):
         prints = window_hashes(np.frombuffer(text, np.uint8), width).view(np.int64) if parts > 1 else None
-        yield anchor, digest, part, _runs(twice[windows]), prints
+        yield anchor, digest, part, found, prints
 
 
 def repeated_spans(docs: DataFrame, width: int = 200, shard_bytes: int = 1 << 21, most_contexts: int = 4096,
